@@ -334,3 +334,24 @@ def ingest_post_feed(spark, data_dir):
 
 def quarantine_post_feed(spark, data_dir):
     return I.quarantine_post_feed(read_table(spark, data_dir, "post_feed"))
+
+
+# --- updates and lemmas ------------------------------------------------------
+
+def merge_post_updates(spark, data_dir):
+    from corpusprep.plans import merge as M
+
+    updates = read_table(spark, data_dir, "post_updates")
+    return M.merge_post_updates(_posts(spark, data_dir), updates, FULL_CONFIG)
+
+
+def lexicon_lemmatize(spark, data_dir):
+    from corpusprep.plans import lemmas as L
+
+    return L.lexicon_lemmatize(_posts(spark, data_dir), read_table(spark, data_dir, "lemma_lexicon"))
+
+
+def lemma_rules_learned(spark, data_dir):
+    from corpusprep.plans import lemmas as L
+
+    return L.lemma_rules_learned(_social(spark, data_dir), read_table(spark, data_dir, "lemma_lexicon"))
