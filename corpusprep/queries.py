@@ -21,6 +21,7 @@ from corpusprep.plans import ingest as I
 from corpusprep.plans import posts as PO
 from corpusprep.plans import words as W
 from corpusprep.plans.config import CleaningConfig, load_config
+from corpusprep.session import fresh_folder
 from corpusprep.sources.tables import read_table
 
 # Extra stop words for social text used by the custom stop-word job.
@@ -148,6 +149,18 @@ def clean_posts(spark, data_dir):
     return PO.clean_posts(_posts(spark, data_dir), FULL_CONFIG)
 
 
+def clean_posts_daily_partitions(spark, data_dir, out_path: str | None = None):
+    """Write the cleaned posts partitioned by creation day and read them back.
+
+    Without ``out_path`` a new folder under the shared checkpoint folder is used.
+    """
+    from corpusprep.plans import daily
+
+    out_path = out_path or fresh_folder(spark, "daily_clean_posts")
+    daily.write_daily(daily.clean_posts_daily(_posts(spark, data_dir), FULL_CONFIG), out_path)
+    return daily.read_daily(spark, out_path)
+
+
 def clean_posts_by_language(spark, data_dir):
     return _social(spark, data_dir)
 
@@ -355,3 +368,93 @@ def lemma_rules_learned(spark, data_dir):
     from corpusprep.plans import lemmas as L
 
     return L.lemma_rules_learned(_social(spark, data_dir), read_table(spark, data_dir, "lemma_lexicon"))
+
+
+# --- near duplicates -------------------------------------------------------------
+
+def near_duplicate_pairs_minhash(spark, data_dir):
+    from corpusprep.plans import neardup as N
+
+    return N.near_duplicate_pairs(_social(spark, data_dir))
+
+
+def near_duplicate_clusters(spark, data_dir):
+    from corpusprep.plans import neardup as N
+
+    return N.near_duplicate_clusters(_social(spark, data_dir))
+
+
+def config_impact_summary(spark, data_dir):
+    from corpusprep.plans import impact
+
+    configs = impact.runnable_configs(read_table(spark, data_dir, "clean_configs"))
+    return impact.config_impact(_posts(spark, data_dir), configs)
+
+
+# --- streaming jobs ----------------------------------------------------------------
+# Each call streams the table folder from the start into new sink and
+# checkpoint folders below the shared checkpoint folder, then returns the
+# published table. Call the functions in corpusprep.streaming.jobs with fixed
+# folders to resume a stopped run.
+
+def _stream(spark, data_dir, name, max_files=None):
+    from corpusprep.sources.tables import stream_table
+
+    return stream_table(spark, data_dir, name, max_files)
+
+
+def clean_posts_stream(spark, data_dir):
+    from corpusprep.streaming import jobs as S
+
+    out, ck = fresh_folder(spark, "clean_posts"), fresh_folder(spark, "clean_posts_ck")
+    S.clean_posts_stream(_stream(spark, data_dir, "social_posts"), out, ck, FULL_CONFIG)
+    return S.read_clean_posts(spark, out)
+
+
+def hashtag_window_counts_stream(spark, data_dir):
+    from corpusprep.streaming import jobs as S
+
+    log, ck = fresh_folder(spark, "hashtag_windows"), fresh_folder(spark, "hashtag_windows_ck")
+    S.hashtag_window_counts_stream(_stream(spark, data_dir, "social_posts"), log, ck)
+    return S.read_hashtag_window_counts(spark, log)
+
+
+def emoji_sliding_counts_stream(spark, data_dir):
+    from corpusprep.streaming import jobs as S
+
+    log, ck = fresh_folder(spark, "emoji_windows"), fresh_folder(spark, "emoji_windows_ck")
+    S.emoji_sliding_counts_stream(_stream(spark, data_dir, "social_posts"), log, ck)
+    return S.read_emoji_sliding_counts(spark, log)
+
+
+def mention_window_counts_stream(spark, data_dir):
+    from corpusprep.streaming import jobs as S
+
+    log, ck = fresh_folder(spark, "mention_windows"), fresh_folder(spark, "mention_windows_ck")
+    S.mention_window_counts_stream(_stream(spark, data_dir, "social_posts"), log, ck)
+    return S.read_mention_window_counts(spark, log)
+
+
+def author_session_stream(spark, data_dir):
+    from corpusprep.streaming import jobs as S
+
+    log, ck = fresh_folder(spark, "author_sessions"), fresh_folder(spark, "author_sessions_ck")
+    S.author_session_stream(_stream(spark, data_dir, "social_posts"), log, ck)
+    return S.read_author_sessions(spark, log)
+
+
+def ingest_post_feed_stream(spark, data_dir):
+    from corpusprep.streaming import jobs as S
+
+    valid, quarantine = fresh_folder(spark, "feed_valid"), fresh_folder(spark, "feed_quarantine")
+    ck = fresh_folder(spark, "feed_ck")
+    S.ingest_post_feed_stream(_stream(spark, data_dir, "post_feed"), valid, quarantine, ck)
+    return S.read_valid_posts(spark, valid)
+
+
+def merge_post_updates_stream(spark, data_dir):
+    from corpusprep.streaming import jobs as S
+
+    log, ck = fresh_folder(spark, "post_changes"), fresh_folder(spark, "post_changes_ck")
+    S.merge_post_updates_stream(_stream(spark, data_dir, "post_updates"), log, ck)
+    return S.read_merged_posts(spark, _posts(spark, data_dir), log, FULL_CONFIG)

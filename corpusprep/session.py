@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
 # Settings that matter for these jobs at any scale: adaptive execution
 # coalesces small shuffle partitions, splits skewed join partitions and turns
 # joins with a small measured side into broadcasts; UTC keeps day boundaries
-# stable.
+# stable. Cleaning is CPU-bound regex work, so a post-shuffle partition of
+# even a few megabytes is a long task: a small minimum partition size keeps
+# coalescing from folding a whole stage into one task.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -52,3 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="corpusprep-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path below the shared checkpoint folder."""
+    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")

@@ -47,11 +47,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream with its declared schema."""
+    """Read a table as a file stream with its declared schema.
+
+    A table is normally a folder of Parquet files, and every new file becomes
+    input. When ``<name>.parquet`` is a single file, its folder is streamed
+    with a filter on that file name.
+    """
+    path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(data_dir, name))
+    if _is_file(spark, path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
 
 
 def require_string(df: DataFrame, column: str) -> None:
