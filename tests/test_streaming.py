@@ -14,10 +14,18 @@ from corpusprep.sources.tables import read_table, stream_table
 from corpusprep.streaming import jobs as S
 
 
+# Column holding each table's arrival time.
+ARRIVAL_COLUMN = {"social_posts": "ingested_at", "post_feed": "received_at"}
+
+
 def _split(src_dir, name, out_dir, parts):
-    """Copy one table into ``parts`` files; returns the folder layout used by
+    """Copy one table into ``parts`` files in arrival order (a live feed
+    delivers rows by their arrival time); returns the folder layout used by
     stream_table (``<out_dir>/<name>.parquet/part-i.parquet``)."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
+    arrival = ARRIVAL_COLUMN.get(name)
+    if arrival:
+        table = table.sort_by(arrival)
     folder = os.path.join(out_dir, "in", f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
     n = table.num_rows
@@ -41,10 +49,12 @@ def _two_runs(spark, scratch, small, name, start_job):
 
 
 def _same(a, b):
+    """Equal as multisets of rows (the test tables are small enough to collect)."""
     cols = a.columns
     assert sorted(cols) == sorted(b.columns)
-    assert a.exceptAll(b.select(*cols)).count() == 0
-    assert b.select(*cols).exceptAll(a).count() == 0
+    left = sorted(map(repr, a.collect()))
+    right = sorted(map(repr, b.select(*cols).collect()))
+    assert left == right
 
 
 def test_clean_posts_stream_equals_batch(spark, scratch, small):
