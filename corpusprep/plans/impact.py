@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusprep.plans.config import CleaningConfig, resolve_config_text
-from corpusprep.plans.pipeline import clean_text
+from corpusprep.plans.pipeline import stage_keys, stages
 from corpusprep.plans.posts import distinct_posts
 
 
@@ -35,6 +35,42 @@ def runnable_configs(configs: DataFrame) -> dict[int, CleaningConfig]:
     return out
 
 
+def shared_prefix_clean(
+    df: DataFrame,
+    text_col: str,
+    cfgs: list[CleaningConfig],
+    lists: Mapping[str, Iterable[str]] | None = None,
+) -> DataFrame:
+    """Columns c0, c1, ...: ``text_col`` cleaned under each of ``cfgs``.
+
+    Configurations that begin with the same stages share those stages' output:
+    the distinct stage prefixes form a tree, and each tree node is computed
+    once, as a column of the projection for its depth. Spark keeps the layers
+    apart (it does not inline an expensive expression that is read more than
+    once), so a stage shared by fifty configurations runs once per post.
+    """
+    plans = [(stage_keys(cfg), [fn for _, fn in stages(cfg, lists)]) for cfg in cfgs]
+    column_of: dict[tuple, str] = {(): text_col}
+    depth = 0
+    while True:
+        depth += 1
+        new_cols = []
+        for keys, fns in plans:
+            prefix = tuple(keys[:depth])
+            if len(keys) < depth or prefix in column_of:
+                continue
+            name = f"_p{len(column_of)}"
+            column_of[prefix] = name
+            new_cols.append(fns[depth - 1](F.col(column_of[prefix[:-1]])).alias(name))
+        if not new_cols:
+            break
+        df = df.select("*", *new_cols)
+    return df.select(
+        *[F.nullif(F.col(column_of[tuple(keys)]), F.lit("")).alias(f"c{i}")
+          for i, (keys, _) in enumerate(plans)]
+    )
+
+
 def config_impact(
     posts: DataFrame,
     configs: Mapping[int, CleaningConfig],
@@ -51,9 +87,7 @@ def config_impact(
     base = distinct_posts(posts, text_col).where(
         F.col(text_col).isNotNull() & (F.col(text_col) != "")
     )
-    cleaned = base.select(
-        *[clean_text(F.col(text_col), cfg, lists).alias(f"c{i}") for i, cfg in enumerate(distinct_cfgs)]
-    )
+    cleaned = shared_prefix_clean(base, text_col, distinct_cfgs, lists)
     aggs = [F.count(F.lit(1)).alias("posts")]
     for i in range(len(distinct_cfgs)):
         c = F.col(f"c{i}")

@@ -98,6 +98,51 @@ def stages(
     return out
 
 
+def stage_keys(cfg: CleaningConfig) -> list[tuple]:
+    """One hashable key per stage of :func:`stages`, equal for two
+    configurations exactly when that stage does the same thing in both.
+
+    Configurations whose key lists share a prefix produce the same text after
+    that prefix, which lets a job running many configurations compute the
+    shared stages once.
+    """
+    keys: list[tuple] = []
+    if cfg.remove_emojis:
+        keys.append(("emoji", "remove"))
+    elif cfg.replace_emojis:
+        keys.append(("emoji", "replace", cfg.emoji_replacement))
+    elif cfg.describe_emojis:
+        keys.append(("emoji", "describe"))
+    if cfg.remove_urls:
+        keys.append(("url", "remove"))
+    elif cfg.replace_urls:
+        keys.append(("url", "replace", cfg.url_replacement))
+    if cfg.remove_mentions_and_hashtags:
+        keys.append(("mention_hashtag", "remove"))
+    elif cfg.replace_mentions:
+        keys.append(("mention_hashtag", "mention", cfg.mention_replacement))
+    elif cfg.replace_hashtags:
+        keys.append(("mention_hashtag", "hashtag", cfg.hashtag_replacement))
+    if cfg.remove_numbers:
+        keys.append(("number", "remove"))
+    elif cfg.replace_numbers:
+        keys.append(("number", "replace", cfg.number_replacement))
+    if cfg.remove_special_characters:
+        keys.append(("special", "remove"))
+    elif cfg.replace_special_characters:
+        keys.append(("special", "replace", cfg.special_character_replacement))
+    if cfg.remove_accents:
+        keys.append(("accent",))
+    keys.append(("whitespace",))
+    if cfg.to_lower:
+        keys.append(("lowercase",))
+    if cfg.remove_stopwords:
+        keys.append(("stopword", cfg.language, tuple(cfg.custom_stopwords)))
+    if cfg.lemmatize:
+        keys.append(("lemma",))
+    return keys
+
+
 def clean_text(
     col: Column,
     cfg: CleaningConfig,

@@ -21,7 +21,7 @@ from corpusprep.plans import ingest as I
 from corpusprep.plans import posts as PO
 from corpusprep.plans import words as W
 from corpusprep.plans.config import CleaningConfig, load_config
-from corpusprep.session import fresh_folder
+from corpusprep.session import fresh_folder, materialize
 from corpusprep.sources.tables import read_table
 
 # Extra stop words for social text used by the custom stop-word job.
@@ -50,6 +50,13 @@ def _social(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return PO.social_posts_clean(_posts(spark, data_dir), extra=extra)
 
 
+def _social_once(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """The socially cleaned posts written once, for jobs that read them in
+    several branches (counts joined back to posts, a vocabulary joined to
+    per-post counts)."""
+    return materialize(_social(spark, data_dir, *extra))
+
+
 def _body_op(spark: SparkSession, data_dir: str, op, *args) -> DataFrame:
     posts = _posts(spark, data_dir).select("post_id", "body")
     return op(posts, "body", "cleaned", *args).select("post_id", "cleaned")
@@ -226,7 +233,7 @@ def word_counts(spark, data_dir):
 
 
 def word_document_frequency(spark, data_dir):
-    return W.word_document_frequency(_social(spark, data_dir))
+    return W.word_document_frequency(_social_once(spark, data_dir))
 
 
 def word_bigram_counts(spark, data_dir):
@@ -234,15 +241,15 @@ def word_bigram_counts(spark, data_dir):
 
 
 def vocabulary_build(spark, data_dir):
-    return W.vocabulary_build(_social(spark, data_dir))
+    return W.vocabulary_build(_social_once(spark, data_dir))
 
 
 def bag_of_words(spark, data_dir):
-    return W.bag_of_words(_social(spark, data_dir))
+    return W.bag_of_words(_social_once(spark, data_dir))
 
 
 def tfidf_top_terms(spark, data_dir):
-    return W.tfidf_top_terms(_social(spark, data_dir))
+    return W.tfidf_top_terms(_social_once(spark, data_dir))
 
 
 def distinct_words_approx(spark, data_dir):
@@ -258,7 +265,7 @@ def clean_length_quantiles_approx(spark, data_dir):
 
 
 def corpus_stopword_candidates(spark, data_dir):
-    return W.corpus_stopword_candidates(_social(spark, data_dir))
+    return W.corpus_stopword_candidates(_social_once(spark, data_dir))
 
 
 def text_length_stats(spark, data_dir):
@@ -274,7 +281,7 @@ def emptied_by_cleaning(spark, data_dir):
 
 
 def duplicate_clean_groups(spark, data_dir):
-    return W.duplicate_clean_groups(_social(spark, data_dir))
+    return W.duplicate_clean_groups(_social_once(spark, data_dir))
 
 
 def dedup_clean_posts(spark, data_dir):

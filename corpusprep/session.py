@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for these jobs at any scale: adaptive execution
 # coalesces small shuffle partitions, splits skewed join partitions and turns
@@ -63,3 +63,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the shared checkpoint folder."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where a plan reads the same cleaned table in several branches: the
+    regex cleaning then runs once instead of once per branch, and the lineage
+    is cut, so a lost executor recomputes nothing before this point.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
