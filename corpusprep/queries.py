@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusprep import operators as ops
+from corpusprep.functions import patterns as P
+from corpusprep.functions import portable_sql as S
+from corpusprep.functions.emoji import emoji_pattern
 from corpusprep.functions.stopwords import default_stopwords
 from corpusprep.plans import configs as C
 from corpusprep.plans import entities as E
@@ -63,15 +66,28 @@ def _body_op(spark: SparkSession, data_dir: str, op, *args) -> DataFrame:
 
 
 # --- single operators on post bodies (one row per input row) -------------
+# Each ``*_SQL`` constant is the same query in DuckDB SQL over the tables
+# registered as views under their names; the tests compare both engines.
+
+
+def _body_sql(expr: str) -> str:
+    return f"SELECT post_id, {expr} AS cleaned FROM social_posts"
+
 
 def emoji_remove(spark, data_dir):
     return _body_op(spark, data_dir, ops.emoji_remove)
 
 
+EMOJI_REMOVE_SQL = _body_sql(S.emoji_remove('body'))
+
+
 def emoji_replace(spark, data_dir):
     return _body_op(spark, data_dir, ops.emoji_replace)
 
 
+EMOJI_REPLACE_SQL = _body_sql(S.emoji_replace('body'))
+
+
 def emoji_describe(spark, data_dir):
     return _body_op(spark, data_dir, ops.emoji_describe)
 
@@ -80,38 +96,65 @@ def url_remove(spark, data_dir):
     return _body_op(spark, data_dir, ops.url_remove)
 
 
+URL_REMOVE_SQL = _body_sql(S.url_remove('body'))
+
+
 def url_replace(spark, data_dir):
     return _body_op(spark, data_dir, ops.url_replace)
 
 
+URL_REPLACE_SQL = _body_sql(S.url_replace('body'))
+
+
 def mention_hashtag_remove(spark, data_dir):
     return _body_op(spark, data_dir, ops.mention_hashtag_remove)
 
 
+MENTION_HASHTAG_REMOVE_SQL = _body_sql(S.mention_hashtag_remove('body'))
+
+
 def mention_replace(spark, data_dir):
     return _body_op(spark, data_dir, ops.mention_replace)
 
 
+MENTION_REPLACE_SQL = _body_sql(S.mention_replace('body'))
+
+
 def hashtag_replace(spark, data_dir):
     return _body_op(spark, data_dir, ops.hashtag_replace)
 
 
+HASHTAG_REPLACE_SQL = _body_sql(S.hashtag_replace('body'))
+
+
 def number_remove(spark, data_dir):
     return _body_op(spark, data_dir, ops.number_remove)
 
 
+NUMBER_REMOVE_SQL = _body_sql(S.number_remove('body'))
+
+
 def number_replace(spark, data_dir):
     return _body_op(spark, data_dir, ops.number_replace)
 
 
+NUMBER_REPLACE_SQL = _body_sql(S.number_replace('body'))
+
+
 def special_remove(spark, data_dir):
     return _body_op(spark, data_dir, ops.special_remove)
 
 
+SPECIAL_REMOVE_SQL = _body_sql(S.special_remove('body'))
+
+
 def special_replace(spark, data_dir):
     return _body_op(spark, data_dir, ops.special_replace)
 
 
+SPECIAL_REPLACE_SQL = _body_sql(S.special_replace('body'))
+
+
 def accent_strip(spark, data_dir):
     return _body_op(spark, data_dir, ops.accent_strip)
 
@@ -120,18 +163,30 @@ def whitespace_normalize(spark, data_dir):
     return _body_op(spark, data_dir, ops.whitespace_normalize)
 
 
+WHITESPACE_NORMALIZE_SQL = _body_sql(S.whitespace_normalize('body'))
+
+
 def lowercase(spark, data_dir):
     return _body_op(spark, data_dir, ops.lowercase)
 
 
+LOWERCASE_SQL = _body_sql(S.lowercase('body'))
+
+
 def stopword_remove(spark, data_dir):
     return _body_op(spark, data_dir, ops.stopword_remove)
 
 
+STOPWORD_REMOVE_SQL = _body_sql(S.stopword_remove('body'))
+
+
 def stopword_custom(spark, data_dir):
     return _body_op(spark, data_dir, ops.stopword_custom, SOCIAL_EXTRA_STOPWORDS)
 
 
+STOPWORD_CUSTOM_SQL = _body_sql(S.stopword_remove('body', 'english', SOCIAL_EXTRA_STOPWORDS))
+
+
 def tokenize(spark, data_dir):
     """post_id, pos, token: English tokens of each post body in order."""
     posts = _posts(spark, data_dir).select("post_id", "body")
@@ -172,6 +227,9 @@ def clean_posts_by_language(spark, data_dir):
     return _social(spark, data_dir)
 
 
+CLEAN_POSTS_BY_LANGUAGE_SQL = S.social_posts_sql()
+
+
 def clean_corpus_tokens(spark, data_dir):
     """post_id, pos, token of the cleaned posts' token lists (lemmatised)."""
     cfg = FULL_CONFIG.with_flags("lemmatize")
@@ -228,14 +286,39 @@ def top_words_per_language(spark, data_dir):
     return W.top_words_per_language(_social(spark, data_dir))
 
 
+TOP_WORDS_PER_LANGUAGE_SQL = f"""
+WITH s AS ({S.social_posts_sql()}),
+w AS (SELECT language, unnest(string_split(clean, ' ')) AS word FROM s WHERE clean IS NOT NULL),
+c AS (SELECT language, word, count(*) AS n FROM w WHERE regexp_full_match(word, '\\p{{L}}+')
+      GROUP BY language, word),
+r AS (SELECT *, row_number() OVER (PARTITION BY language ORDER BY n DESC, word) AS rank FROM c)
+SELECT language, rank, word, n FROM r WHERE rank <= 10
+"""
+
+
 def word_counts(spark, data_dir):
     return W.word_counts(_social(spark, data_dir))
 
 
+WORD_COUNTS_SQL = f"""
+WITH s AS ({S.social_posts_sql()}),
+w AS (SELECT post_id, language, unnest(string_split(clean, ' ')) AS word FROM s WHERE clean IS NOT NULL)
+SELECT language, word, count(*) AS n, count(DISTINCT post_id) AS posts FROM w GROUP BY language, word
+"""
+
+
 def word_document_frequency(spark, data_dir):
     return W.word_document_frequency(_social_once(spark, data_dir))
 
 
+WORD_DOCUMENT_FREQUENCY_SQL = f"""
+WITH s AS ({S.social_posts_sql()}),
+w AS (SELECT DISTINCT post_id, unnest(string_split(clean, ' ')) AS word FROM s WHERE clean IS NOT NULL),
+n AS (SELECT count(DISTINCT post_id) AS n_posts FROM w)
+SELECT word, count(*) AS df, count(*) / any_value(n_posts) AS share FROM w, n GROUP BY word
+"""
+
+
 def word_bigram_counts(spark, data_dir):
     return W.word_bigram_counts(_social(spark, data_dir))
 
@@ -276,14 +359,41 @@ def author_clean_volume(spark, data_dir):
     return W.author_clean_volume(_social(spark, data_dir, "author_id"))
 
 
+AUTHOR_CLEAN_VOLUME_SQL = f"""
+WITH s AS ({S.social_posts_sql(["author_id"])})
+SELECT author_id, count(*) AS posts,
+       sum(coalesce(len(string_split(clean, ' ')), 0)) AS words,
+       sum(CASE WHEN clean IS NULL THEN 1 ELSE 0 END) AS emptied
+FROM s GROUP BY author_id
+"""
+
+
 def emptied_by_cleaning(spark, data_dir):
     return W.emptied_by_cleaning(_social(spark, data_dir, "source", "body"))
 
 
+EMPTIED_BY_CLEANING_SQL = f"""
+WITH s AS ({S.social_posts_sql(["source"])}),
+b AS (SELECT s.*, p.body FROM s JOIN (SELECT DISTINCT post_id, body FROM social_posts) p USING (post_id))
+SELECT source, count(*) AS posts,
+       sum(CASE WHEN body IS NULL OR body = '' THEN 1 ELSE 0 END) AS no_input,
+       sum(CASE WHEN NOT (body IS NULL OR body = '') AND clean IS NULL THEN 1 ELSE 0 END) AS emptied
+FROM b GROUP BY source
+"""
+
+
 def duplicate_clean_groups(spark, data_dir):
     return W.duplicate_clean_groups(_social_once(spark, data_dir))
 
 
+DUPLICATE_CLEAN_GROUPS_SQL = f"""
+WITH s AS ({S.social_posts_sql()}),
+g AS (SELECT clean, min(post_id) AS group_id, count(*) AS size FROM s WHERE clean IS NOT NULL
+      GROUP BY clean HAVING count(*) >= 2)
+SELECT post_id, group_id, size FROM s JOIN g USING (clean)
+"""
+
+
 def dedup_clean_posts(spark, data_dir):
     return W.dedup_clean_posts(_social(spark, data_dir, "created_at"))
 
@@ -298,6 +408,14 @@ def hashtag_counts(spark, data_dir):
     return E.hashtag_counts(_posts(spark, data_dir))
 
 
+HASHTAG_COUNTS_SQL = f"""
+WITH p AS (SELECT DISTINCT post_id, body FROM social_posts),
+t AS (SELECT post_id, unnest(regexp_extract_all(body, {S.quote(P.HASHTAG_GROUP)}, 1)) AS tag FROM p),
+c AS (SELECT tag, post_id, count(*) AS c FROM t GROUP BY tag, post_id)
+SELECT tag, sum(c) AS uses, count(*) AS posts FROM c GROUP BY tag
+"""
+
+
 def hashtag_daily_top(spark, data_dir):
     return E.hashtag_daily_top(_posts(spark, data_dir))
 
@@ -310,6 +428,14 @@ def mention_counts(spark, data_dir):
     return E.mention_counts(_posts(spark, data_dir))
 
 
+MENTION_COUNTS_SQL = f"""
+WITH p AS (SELECT DISTINCT post_id, body FROM social_posts),
+t AS (SELECT post_id, unnest(regexp_extract_all(body, {S.quote(P.MENTION_GROUP)}, 1)) AS handle FROM p),
+c AS (SELECT handle, post_id, count(*) AS c FROM t GROUP BY handle, post_id)
+SELECT handle, sum(c) AS mentions, count(*) AS posts FROM c GROUP BY handle
+"""
+
+
 def mention_author_resolve(spark, data_dir):
     return E.mention_author_resolve(_posts(spark, data_dir), read_table(spark, data_dir, "authors"))
 
@@ -318,10 +444,26 @@ def emoji_counts(spark, data_dir):
     return E.emoji_counts(_posts(spark, data_dir))
 
 
+EMOJI_COUNTS_SQL = f"""
+WITH p AS (SELECT DISTINCT post_id, body FROM social_posts),
+t AS (SELECT post_id, unnest(regexp_extract_all(body, {S.quote(emoji_pattern(False))})) AS emoji FROM p),
+c AS (SELECT emoji, post_id, count(*) AS c FROM t GROUP BY emoji, post_id)
+SELECT emoji, sum(c) AS uses, count(*) AS posts FROM c GROUP BY emoji
+"""
+
+
 def emoji_share_by_language(spark, data_dir):
     return E.emoji_share_by_language(_posts(spark, data_dir))
 
 
+EMOJI_SHARE_BY_LANGUAGE_SQL = f"""
+WITH p AS (SELECT DISTINCT post_id, lang, body FROM social_posts),
+e AS (SELECT lang, CASE WHEN len(regexp_extract_all(body, {S.quote(emoji_pattern(False))})) > 0
+                   THEN 1 ELSE 0 END AS e FROM p)
+SELECT lang, count(*) AS posts, sum(e) AS with_emoji, sum(e) / count(*) AS share FROM e GROUP BY lang
+"""
+
+
 def url_host_counts(spark, data_dir):
     return E.url_host_counts(_posts(spark, data_dir))
 
