@@ -46,11 +46,32 @@ def _social(spark):
 
 
 def test_pairs_match_exact(spark):
+    """Copies pair with the smallest post of their copy group; links between
+    different texts join those smallest posts. Expanding the copy groups gives
+    back exactly the all-pairs result."""
     got = {(r.post_a, r.post_b): r.jaccard for r in N.near_duplicate_pairs(_social(spark)).collect()}
-    want = _exact_pairs(_posts())
+    sets = {pid: frozenset(_shingles(t)) for pid, t in _posts() if t is not None and _shingles(t)}
+    rep = {pid: min(q for q in sets if sets[q] == s) for pid, s in sets.items()}
+    want = {}
+    for (a, b), j in _exact_pairs(_posts()).items():
+        if rep[a] == rep[b]:
+            if rep[a] == a:
+                want[(a, b)] = 1.0
+        elif a == rep[a] and b == rep[b]:
+            want[(a, b)] = j
     assert set(got) == set(want)
     for k, j in want.items():
         assert abs(got[k] - j) < 1e-12
+    groups = {}
+    for pid, r in rep.items():
+        groups.setdefault(r, []).append(pid)
+    expanded = set()
+    for a, b in got:
+        if rep[a] == rep[b]:
+            expanded |= {(x, y) for x in groups[rep[a]] for y in groups[rep[a]] if x < y}
+        else:
+            expanded |= {(min(x, y), max(x, y)) for x in groups[rep[a]] for y in groups[rep[b]]}
+    assert expanded == set(_exact_pairs(_posts()))
 
 
 def test_clusters_are_components(spark):
