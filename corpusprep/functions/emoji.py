@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import functools
 import itertools
+import json
 import os
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -155,12 +157,37 @@ def emoji_name(seq: Column) -> Column:
     return F.array_join(names, "_")
 
 
+@functools.lru_cache(maxsize=1)
+def _names_json() -> str:
+    """JSON object: emoji sequence -> name, for every sequence whose code points
+    all have a name in this Python's Unicode tables (the same names ICU gives).
+    Sequences with newer code points are named through ICU at run time."""
+    names = {}
+    for seq in emoji_sequences():
+        try:
+            parts = [unicodedata.name(ch) for ch in seq if ord(ch) not in (ZWJ, VS16)]
+        except ValueError:
+            continue
+        names[seq] = "_".join(p.lower().replace(" ", "_").replace("-", "_") for p in parts)
+    return json.dumps(names, ensure_ascii=True, sort_keys=True)
+
+
+def _name_map() -> Column:
+    # One string literal parsed into a map; constant folding evaluates it once
+    # per query, not per row.
+    return F.from_json(F.lit(_names_json()), "map<string,string>")
+
+
 def emoji_describe(col: Column) -> Column:
     """Replace each emoji sequence by ``:name:`` (see :func:`emoji_name`)."""
     pattern = F.lit(emoji_pattern())
     pieces = F.split(col, emoji_pattern(), -1)
     found = F.regexp_extract_all(col, pattern, F.lit(0))
-    described = F.transform(found, lambda e: F.concat(F.lit(":"), emoji_name(e), F.lit(":")))
+    names = _name_map()
+    described = F.transform(
+        found,
+        lambda e: F.concat(F.lit(":"), F.coalesce(F.try_element_at(names, e), emoji_name(e)), F.lit(":")),
+    )
     # pieces has one more element than found; pair piece i with emoji i.
     joined = F.zip_with(
         pieces,

@@ -21,9 +21,16 @@ from corpusprep.plans.pipeline import stage_keys, stages
 from corpusprep.plans.posts import distinct_posts
 
 
+# Each configuration becomes columns of one projection, so the set compared
+# at once is bounded.
+MAX_CONFIGS = 1000
+
+
 def runnable_configs(configs: DataFrame) -> dict[int, CleaningConfig]:
     """config_id -> resolved configuration, for configurations that are not
     rejected and do not lemmatise."""
+    if configs.limit(MAX_CONFIGS + 1).count() > MAX_CONFIGS:
+        raise ValueError(f"more than {MAX_CONFIGS} configurations; compare them in smaller sets")
     out: dict[int, CleaningConfig] = {}
     for row in configs.select("config_id", "config_json").orderBy("config_id").toLocalIterator():
         res = resolve_config_text(row["config_json"])

@@ -211,6 +211,12 @@ def clean_posts(spark, data_dir):
     return PO.clean_posts(_posts(spark, data_dir), FULL_CONFIG)
 
 
+def clean_posts_lemmatized(spark, data_dir):
+    """clean_posts with the lemma stage on: the cleaned text as approximate
+    English lemmas of its non-stop tokens, joined by single spaces."""
+    return PO.clean_posts(_posts(spark, data_dir), FULL_CONFIG.with_flags("lemmatize"))
+
+
 def clean_posts_daily_partitions(spark, data_dir, out_path: str | None = None):
     """Write the cleaned posts partitioned by creation day and read them back.
 

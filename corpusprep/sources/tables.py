@@ -41,9 +41,29 @@ def schema_of(name: str) -> T.StructType:
     return T._parse_datatype_string(SCHEMAS[name])
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    With ``spread``, a scan that yields fewer partitions than the session has
+    cores is spread over all cores (see :func:`spread_for_cpu`).
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_for_cpu(df) if spread else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when it has fewer partitions.
+
+    Cleaning is regex work, far more CPU than I/O per byte. A Parquet file
+    written as one row group is read by one task, and a per-row cleaning job
+    over it would keep one core busy. A large table scans as many splits and
+    is returned unchanged, so no shuffle is added where the scan is already
+    parallel. Only the partition count is looked at; nothing is executed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
