@@ -401,7 +401,7 @@ SELECT post_id, group_id, size FROM s JOIN g USING (clean)
 
 
 def dedup_clean_posts(spark, data_dir):
-    return W.dedup_clean_posts(_social(spark, data_dir, "created_at"))
+    return W.dedup_clean_posts(_social_once(spark, data_dir, "created_at"))
 
 
 def stopword_ratio(spark, data_dir):
@@ -530,13 +530,13 @@ def lemma_rules_learned(spark, data_dir):
 def near_duplicate_pairs_minhash(spark, data_dir):
     from corpusprep.plans import neardup as N
 
-    return N.near_duplicate_pairs(_social(spark, data_dir))
+    return N.near_duplicate_pairs(_social_once(spark, data_dir))
 
 
 def near_duplicate_clusters(spark, data_dir):
     from corpusprep.plans import neardup as N
 
-    return N.near_duplicate_clusters(_social(spark, data_dir))
+    return N.near_duplicate_clusters(_social_once(spark, data_dir))
 
 
 def config_impact_summary(spark, data_dir):
