@@ -256,6 +256,12 @@ def clean_documents_multilang(spark, data_dir):
     return out.select("doc_id", "clean")
 
 
+CLEAN_DOCUMENTS_MULTILANG_SQL = f"""
+SELECT doc_id, {S.social_clean('text', 'language')} AS clean
+FROM (SELECT *, {S.stop_language('lang')} AS language FROM documents)
+"""
+
+
 def clean_conversation_turns(spark, data_dir):
     conv = read_table(spark, data_dir, "conversations")
     return PO.clean_column(conv, "text", FULL_CONFIG, ["conv_id", "turn", "role"])
@@ -329,6 +335,16 @@ def word_bigram_counts(spark, data_dir):
     return W.word_bigram_counts(_social(spark, data_dir))
 
 
+WORD_BIGRAM_COUNTS_SQL = f"""
+WITH s AS ({S.social_posts_sql()}),
+w AS (SELECT post_id, string_split(clean, ' ') AS w FROM s WHERE len(string_split(clean, ' ')) >= 2),
+b AS (SELECT post_id, w[i] AS first, w[i + 1] AS second
+      FROM (SELECT post_id, w, unnest(generate_series(1, len(w) - 1)) AS i FROM w)),
+c AS (SELECT first, second, post_id, count(*) AS c FROM b GROUP BY first, second, post_id)
+SELECT first, second, sum(c) AS n, count(*) AS posts FROM c GROUP BY first, second
+"""
+
+
 def vocabulary_build(spark, data_dir):
     return W.vocabulary_build(_social_once(spark, data_dir))
 
@@ -357,10 +373,29 @@ def corpus_stopword_candidates(spark, data_dir):
     return W.corpus_stopword_candidates(_social_once(spark, data_dir))
 
 
+CORPUS_STOPWORD_CANDIDATES_SQL = f"""
+WITH s AS ({S.social_posts_sql()}),
+w AS (SELECT DISTINCT language, post_id, unnest(string_split(clean, ' ')) AS word
+      FROM s WHERE clean IS NOT NULL),
+d AS (SELECT language, word, count(*) AS df FROM w GROUP BY language, word),
+b AS (SELECT language, count(*) AS base FROM s WHERE clean IS NOT NULL GROUP BY language)
+SELECT language, word, df, df / base AS share FROM d JOIN b USING (language) WHERE df / base >= 0.2
+"""
+
+
 def text_length_stats(spark, data_dir):
     return W.text_length_stats(_social(spark, data_dir, "body"))
 
 
+TEXT_LENGTH_STATS_SQL = f"""
+WITH s AS ({S.social_posts_sql(["body AS raw_body"])})
+SELECT language, count(*) AS posts, avg(length(raw_body)) AS raw_avg, max(length(raw_body)) AS raw_max,
+       avg(coalesce(length(clean), 0)) AS clean_avg,
+       avg(coalesce(len(string_split(clean, ' ')), 0)) AS words_avg
+FROM s WHERE raw_body IS NOT NULL GROUP BY language
+"""
+
+
 def author_clean_volume(spark, data_dir):
     return W.author_clean_volume(_social(spark, data_dir, "author_id"))
 
@@ -404,10 +439,30 @@ def dedup_clean_posts(spark, data_dir):
     return W.dedup_clean_posts(_social_once(spark, data_dir, "created_at"))
 
 
+DEDUP_CLEAN_POSTS_SQL = f"""
+WITH s AS ({S.social_posts_sql(["created_at"])}),
+r AS (SELECT *, row_number() OVER (PARTITION BY clean ORDER BY created_at, post_id) AS k,
+             count(*) OVER (PARTITION BY clean) AS copies FROM s WHERE clean IS NOT NULL)
+SELECT post_id, created_at, clean, copies FROM r WHERE k = 1
+"""
+
+
 def stopword_ratio(spark, data_dir):
     return W.stopword_ratio(_posts(spark, data_dir), default_stopwords())
 
 
+STOPWORD_RATIO_SQL = f"""
+WITH p AS (SELECT *, {S.stop_language('lang')} AS language FROM (SELECT DISTINCT post_id, lang, body FROM social_posts)),
+w AS (SELECT post_id, body, regexp_extract_all(body, {S.quote(P.CHUNK)}) AS ws,
+             len({S.stopword_list_filter("regexp_extract_all(body, " + S.quote(P.CHUNK) + ")", "language")}) AS s
+      FROM p)
+SELECT post_id, CASE WHEN body IS NOT NULL THEN len(ws) END AS words,
+       CASE WHEN body IS NOT NULL THEN s END AS stop_words,
+       CASE WHEN body IS NOT NULL AND len(ws) > 0 THEN s / len(ws) END AS ratio
+FROM w
+"""
+
+
 # --- inventories -----------------------------------------------------------
 
 def hashtag_counts(spark, data_dir):
@@ -426,6 +481,16 @@ def hashtag_daily_top(spark, data_dir):
     return E.hashtag_daily_top(_posts(spark, data_dir))
 
 
+HASHTAG_DAILY_TOP_SQL = f"""
+WITH p AS (SELECT DISTINCT post_id, created_at, body FROM social_posts),
+t AS (SELECT CAST(created_at AS DATE) AS day,
+             unnest(regexp_extract_all(body, {S.quote(P.HASHTAG_GROUP)}, 1)) AS tag FROM p),
+c AS (SELECT day, tag, count(*) AS uses FROM t GROUP BY day, tag),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY uses DESC, tag) AS rank FROM c)
+SELECT day, rank, tag, uses FROM r WHERE rank <= 5
+"""
+
+
 def hashtag_distinct_authors_approx(spark, data_dir):
     return E.hashtag_distinct_authors_approx(_posts(spark, data_dir))
 
@@ -446,6 +511,15 @@ def mention_author_resolve(spark, data_dir):
     return E.mention_author_resolve(_posts(spark, data_dir), read_table(spark, data_dir, "authors"))
 
 
+MENTION_AUTHOR_RESOLVE_SQL = f"""
+WITH p AS (SELECT DISTINCT post_id, body FROM social_posts),
+m AS (SELECT DISTINCT post_id, unnest(regexp_extract_all(body, {S.quote(P.MENTION_GROUP)}, 1)) AS handle FROM p),
+a AS (SELECT handle, count(*) AS n, min(author_id) AS aid FROM authors GROUP BY handle)
+SELECT post_id, handle, coalesce(n, 0) AS matches, CASE WHEN n = 1 THEN aid END AS author_id
+FROM m LEFT JOIN a USING (handle)
+"""
+
+
 def emoji_counts(spark, data_dir):
     return E.emoji_counts(_posts(spark, data_dir))
 
@@ -474,18 +548,50 @@ def url_host_counts(spark, data_dir):
     return E.url_host_counts(_posts(spark, data_dir))
 
 
+URL_HOST_COUNTS_SQL = f"""
+WITH p AS (SELECT DISTINCT post_id, body FROM social_posts),
+u AS (SELECT post_id, unnest(regexp_extract_all(body, {S.quote(P.URL)})) AS u FROM p),
+h AS (SELECT post_id, lower(regexp_extract(u, '^(?:https?://)?([^/?#:]*)', 1)) AS host FROM u),
+c AS (SELECT host, post_id, count(*) AS c FROM h GROUP BY host, post_id)
+SELECT host, sum(c) AS urls, count(*) AS posts FROM c GROUP BY host
+"""
+
+
 def page_url_extract(spark, data_dir):
     return E.page_url_extract(read_table(spark, data_dir, "pages"))
 
 
+PAGE_URL_EXTRACT_SQL = f"""
+WITH l AS (SELECT page_id, regexp_extract_all(html, {S.quote(P.URL)}) AS l FROM pages)
+SELECT page_id, unnest(generate_series(1, len(l))) AS pos, unnest(l) AS url FROM l
+"""
+
+
 def special_char_inventory(spark, data_dir):
     return E.special_char_inventory(_posts(spark, data_dir))
 
 
+SPECIAL_CHAR_INVENTORY_SQL = f"""
+WITH p AS (SELECT DISTINCT post_id, body FROM social_posts),
+t AS (SELECT post_id, unnest(regexp_extract_all(body, {S.quote(P.SPECIAL)})) AS ch FROM p),
+c AS (SELECT ch, post_id, count(*) AS c FROM t GROUP BY ch, post_id)
+SELECT unicode(ch) AS code, ch, sum(c) AS uses, count(*) AS posts FROM c GROUP BY ch
+"""
+
+
 def whitespace_inventory(spark, data_dir):
     return E.whitespace_inventory(_posts(spark, data_dir))
 
 
+WHITESPACE_INVENTORY_SQL = f"""
+WITH p AS (SELECT DISTINCT post_id, body FROM social_posts),
+t AS (SELECT post_id, unicode(unnest(regexp_extract_all(body, {S.quote(E.NON_SPACE_WHITESPACE)}))) AS code
+      FROM p),
+c AS (SELECT code, post_id, count(*) AS c FROM t GROUP BY code, post_id)
+SELECT code, code <> 8203 AS is_space, sum(c) AS uses, count(*) AS posts FROM c GROUP BY code
+"""
+
+
 def accent_fold_collisions(spark, data_dir):
     return E.accent_fold_collisions(_posts(spark, data_dir))
 

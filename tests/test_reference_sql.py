@@ -13,7 +13,10 @@ import pytest
 
 from corpusprep import queries as Q
 
-TABLES = ("social_posts", "authors", "post_updates", "post_feed", "clean_configs", "lemma_lexicon")
+TABLES = (
+    "social_posts", "authors", "post_updates", "post_feed", "clean_configs", "lemma_lexicon",
+    "documents", "pages",
+)
 
 WITH_SQL = sorted(
     name[: -len("_SQL")].lower()
