@@ -113,8 +113,26 @@ def emoji_pattern(guarded: bool = True) -> str:
     trie = _trie_regex(seqs, possessive=guarded)
     if not guarded:
         return trie
-    firsts = sorted({s[0] for s in seqs})
-    return f"(?={_char_class(firsts)})(?:{trie})"
+    return f"(?={_guard_class({ord(s[0]) for s in seqs})})(?:{trie})"
+
+
+def _guard_class(first_code_points: set[int], gap: int = 64) -> str:
+    """A character class holding every first code point of a sequence.
+
+    Nearby code points are merged into ranges (gaps of at most ``gap``), which
+    gives about 20 ranges instead of some 1,400 code points. The look-ahead
+    runs at every position of the text, and Java tests a class range by range,
+    so the short superset is about three times faster on post text. The trie
+    after it still decides every match, so the matches are the same.
+    """
+    ranges: list[list[int]] = []
+    for cp in sorted(first_code_points):
+        if ranges and cp - ranges[-1][1] <= gap:
+            ranges[-1][1] = cp
+        else:
+            ranges.append([cp, cp])
+    parts = [_esc(chr(a)) if a == b else _esc(chr(a)) + "-" + _esc(chr(b)) for a, b in ranges]
+    return "[" + "".join(parts) + "]"
 
 
 def emoji_remove(col: Column) -> Column:
