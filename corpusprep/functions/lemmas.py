@@ -100,7 +100,10 @@ def lemma_of(token: Column) -> Column:
         out = F.regexp_replace(low, F.lit(pattern), F.lit(repl))
         ruled = F.when(cond, out) if ruled is None else ruled.when(cond, out)
     ruled = ruled.otherwise(low)
-    return F.coalesce(F.try_element_at(_irregular_map(), low), ruled)
+    # Every rule needs one of these endings; testing them first spares most
+    # tokens the rule patterns.
+    may_change = low.endswith("s") | low.endswith("ing") | low.endswith("ed")
+    return F.coalesce(F.try_element_at(_irregular_map(), low), F.when(may_change, ruled).otherwise(low))
 
 
 def tokenize_lemmas(col: Column, stopwords: tuple[str, ...] | None = None) -> Column:
