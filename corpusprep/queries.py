@@ -46,6 +46,13 @@ FULL_CONFIG = CleaningConfig(
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts for jobs whose first step is the de-duplicating shuffle on
+    post_id; that shuffle already spreads the rows over all cores."""
+    return read_table(spark, data_dir, "social_posts", spread=False)
+
+
+def _posts_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts for per-row jobs, which do not shuffle: spread over all cores."""
     return read_table(spark, data_dir, "social_posts")
 
 
@@ -61,7 +68,7 @@ def _social_once(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 
 
 def _body_op(spark: SparkSession, data_dir: str, op, *args) -> DataFrame:
-    posts = _posts(spark, data_dir).select("post_id", "body")
+    posts = _posts_per_row(spark, data_dir).select("post_id", "body")
     return op(posts, "body", "cleaned", *args).select("post_id", "cleaned")
 
 
@@ -189,14 +196,14 @@ STOPWORD_CUSTOM_SQL = _body_sql(S.stopword_remove('body', 'english', SOCIAL_EXTR
 
 def tokenize(spark, data_dir):
     """post_id, pos, token: English tokens of each post body in order."""
-    posts = _posts(spark, data_dir).select("post_id", "body")
+    posts = _posts_per_row(spark, data_dir).select("post_id", "body")
     out = ops.tokenize(posts, "body", "tokens")
     return out.select("post_id", F.posexplode("tokens").alias("pos", "token"))
 
 
 def tokenize_lemmas(spark, data_dir):
     """post_id, pos, lemma: approximate lemmas of each post body's tokens."""
-    posts = _posts(spark, data_dir).select("post_id", "body")
+    posts = _posts_per_row(spark, data_dir).select("post_id", "body")
     out = ops.tokenize_lemmas(posts, "body", "lemmas")
     return out.select("post_id", F.posexplode("lemmas").alias("pos", "lemma"))
 
