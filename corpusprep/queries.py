@@ -299,6 +299,25 @@ def stage_effect_counts(spark, data_dir):
     return PO.stage_effects(_posts(spark, data_dir))
 
 
+def _stage_effect_sql() -> str:
+    names = ["emoji", "url", "mention_hashtag", "number", "special", "whitespace", "lowercase", "stopword"]
+    fns = [S.emoji_remove, S.url_remove, S.mention_hashtag_remove, S.number_remove, S.special_remove,
+           S.whitespace_normalize, S.lowercase, lambda x: S.stopword_remove_by_language(x, "language")]
+    steps = [f"s0 AS (SELECT *, body AS c0 FROM (SELECT *, {S.stop_language('lang')} AS language "
+             f"FROM (SELECT DISTINCT post_id, lang, body FROM social_posts)) WHERE body IS NOT NULL)"]
+    for i, fn in enumerate(fns, start=1):
+        steps.append(f"s{i} AS (SELECT *, {fn(f'c{i - 1}')} AS c{i} FROM s{i - 1})")
+    counts = " UNION ALL ".join(
+        f"SELECT {S.quote(n)} AS stage, {i} AS position, "
+        f"count(*) FILTER (WHERE c{i} IS DISTINCT FROM c{i - 1}) AS changed FROM s{len(fns)}"
+        for i, n in enumerate(names, start=1)
+    )
+    return "WITH " + ",\n".join(steps) + "\n" + counts
+
+
+STAGE_EFFECT_COUNTS_SQL = _stage_effect_sql()
+
+
 # --- word statistics -------------------------------------------------------
 
 def top_words_per_language(spark, data_dir):
@@ -356,14 +375,45 @@ def vocabulary_build(spark, data_dir):
     return W.vocabulary_build(_social_once(spark, data_dir))
 
 
+VOCABULARY_BUILD_SQL = f"""
+WITH s AS ({S.social_posts_sql()}),
+w AS (SELECT DISTINCT post_id, unnest(string_split(clean, ' ')) AS word FROM s WHERE clean IS NOT NULL),
+d AS (SELECT word, count(*) AS df FROM w GROUP BY word HAVING count(*) >= 5)
+SELECT word, row_number() OVER (ORDER BY df DESC, word) - 1 AS word_id, df FROM d
+"""
+
+
 def bag_of_words(spark, data_dir):
     return W.bag_of_words(_social_once(spark, data_dir))
 
 
+BAG_OF_WORDS_SQL = f"""
+WITH s AS ({S.social_posts_sql()}),
+w AS (SELECT post_id, unnest(string_split(clean, ' ')) AS word FROM s WHERE clean IS NOT NULL),
+c AS (SELECT post_id, word, count(*) AS n FROM w GROUP BY post_id, word),
+d AS (SELECT word, count(*) AS df FROM c GROUP BY word HAVING count(*) >= 5),
+v AS (SELECT word, row_number() OVER (ORDER BY df DESC, word) - 1 AS word_id FROM d)
+SELECT post_id, word_id, n FROM c JOIN v USING (word)
+"""
+
+
 def tfidf_top_terms(spark, data_dir):
     return W.tfidf_top_terms(_social_once(spark, data_dir))
 
 
+TFIDF_TOP_TERMS_SQL = f"""
+WITH s AS ({S.social_posts_sql()}),
+l AS (SELECT post_id, clean, len(string_split(clean, ' ')) AS l FROM s WHERE clean IS NOT NULL),
+w AS (SELECT post_id, unnest(string_split(clean, ' ')) AS word FROM l),
+c AS (SELECT post_id, word, count(*) AS c FROM w GROUP BY post_id, word),
+d AS (SELECT word, count(*) AS df FROM c GROUP BY word),
+n AS (SELECT count(*) AS n FROM l),
+sc AS (SELECT post_id, word, (c / l) * ln(n / df) AS score FROM c JOIN d USING (word) JOIN l USING (post_id), n),
+r AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY score DESC, word) AS rank FROM sc)
+SELECT post_id, rank, word, score FROM r WHERE rank <= 3
+"""
+
+
 def distinct_words_approx(spark, data_dir):
     return W.distinct_words_approx(_social(spark, data_dir))
 
