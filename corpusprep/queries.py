@@ -166,6 +166,9 @@ def accent_strip(spark, data_dir):
     return _body_op(spark, data_dir, ops.accent_strip)
 
 
+ACCENT_STRIP_SQL = _body_sql(S.accent_strip('body'))
+
+
 def whitespace_normalize(spark, data_dir):
     return _body_op(spark, data_dir, ops.whitespace_normalize)
 
@@ -218,6 +221,20 @@ def clean_posts(spark, data_dir):
     return PO.clean_posts(_posts(spark, data_dir), FULL_CONFIG)
 
 
+def _full_clean_sql(expr: str) -> str:
+    """FULL_CONFIG as DuckDB SQL."""
+    for stage in (S.emoji_replace, S.url_replace, S.mention_replace, S.number_replace, S.special_replace,
+                  S.accent_strip, S.whitespace_normalize, S.lowercase):
+        expr = stage(expr)
+    return f"nullif({S.stopword_remove_by_language(expr, S.quote('english'))}, '')"
+
+
+CLEAN_POSTS_SQL = f"""
+SELECT post_id, author_id, lang, created_at, {_full_clean_sql('body')} AS clean
+FROM (SELECT DISTINCT post_id, author_id, lang, created_at, body FROM social_posts)
+"""
+
+
 def clean_posts_lemmatized(spark, data_dir):
     """clean_posts with the lemma stage on: the cleaned text as approximate
     English lemmas of its non-stop tokens, joined by single spaces."""
@@ -274,6 +291,11 @@ def clean_conversation_turns(spark, data_dir):
     return PO.clean_column(conv, "text", FULL_CONFIG, ["conv_id", "turn", "role"])
 
 
+CLEAN_CONVERSATION_TURNS_SQL = f"""
+SELECT conv_id, turn, role, {_full_clean_sql('text')} AS clean FROM conversations
+"""
+
+
 def resolve_configs(spark, data_dir):
     return C.resolve_configs(read_table(spark, data_dir, "clean_configs"))
 

@@ -15,7 +15,7 @@ from corpusprep import queries as Q
 
 TABLES = (
     "social_posts", "authors", "post_updates", "post_feed", "clean_configs", "lemma_lexicon",
-    "documents", "pages",
+    "documents", "pages", "conversations",
 )
 
 WITH_SQL = sorted(
