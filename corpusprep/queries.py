@@ -698,6 +698,19 @@ def merge_post_updates(spark, data_dir):
     return M.merge_post_updates(_posts(spark, data_dir), updates, FULL_CONFIG)
 
 
+MERGE_POST_UPDATES_SQL = f"""
+WITH t AS ({CLEAN_POSTS_SQL}),
+u AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY updated_at DESC, update_id DESC) AS k
+      FROM post_updates),
+c AS (SELECT * FROM u WHERE k = 1)
+SELECT coalesce(t.post_id, c.post_id) AS post_id, t.author_id, t.lang, t.created_at, c.updated_at,
+       CASE WHEN c.post_id IS NULL THEN t.clean WHEN c.action = 'edit' THEN {_full_clean_sql('c.body')} END
+       AS clean
+FROM t FULL OUTER JOIN c ON t.post_id = c.post_id
+WHERE c.post_id IS NULL OR c.action <> 'delete'
+"""
+
+
 def lexicon_lemmatize(spark, data_dir):
     from corpusprep.plans import lemmas as L
 
