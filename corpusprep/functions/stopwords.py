@@ -1,16 +1,14 @@
 """Stop-word lists.
 
 The default lists are the ones Spark ML ships for ``StopWordsRemover``
-(14 languages, read straight from the ``spark-mllib`` jar so no JVM is needed).
+(14 languages), bundled as text files in ``corpusprep/data/stopwords``.
 Callers can pass their own ``(language, word)`` table instead.
 """
 
 from __future__ import annotations
 
 import functools
-import glob
 import os
-import zipfile
 from collections.abc import Iterable, Mapping
 
 SUPPORTED_LANGUAGES = (
@@ -39,28 +37,16 @@ LANG_CODE_TO_LANGUAGE = {
     "pt": "portuguese",
 }
 
-_RESOURCE = "org/apache/spark/ml/feature/stopwords/{}.txt"
-
-
-def _mllib_jar() -> str:
-    import pyspark
-
-    jars = os.path.join(os.path.dirname(pyspark.__file__), "jars")
-    found = sorted(glob.glob(os.path.join(jars, "spark-mllib_*.jar")))
-    if not found:
-        raise FileNotFoundError("spark-mllib jar not found next to pyspark")
-    return found[0]
+_LISTS = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "data", "stopwords")
 
 
 @functools.lru_cache(maxsize=1)
 def default_stopwords() -> Mapping[str, tuple[str, ...]]:
-    """Spark ML's stop-word lists, keyed by language name."""
+    """The bundled stop-word lists, keyed by language name."""
     lists = {}
-    with zipfile.ZipFile(_mllib_jar()) as jar:
-        for language in SUPPORTED_LANGUAGES:
-            text = jar.read(_RESOURCE.format(language)).decode("utf-8")
-            words = [w.strip() for w in text.splitlines() if w.strip()]
-            lists[language] = tuple(dict.fromkeys(words))
+    for language in SUPPORTED_LANGUAGES:
+        with open(os.path.join(_LISTS, f"{language}.txt"), encoding="utf-8") as f:
+            lists[language] = tuple(f.read().splitlines())
     return lists
 
 
