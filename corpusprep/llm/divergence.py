@@ -37,17 +37,17 @@ SYMBOLS = byte_set(b"#*$%&|<>")
 
 #: 0 other, 1 lower case, 2 upper case, 3 digit, 4 white space, 5 punctuation of sentences, 6 other ASCII signs,
 #: 7 first byte of any character beyond ASCII; the bytes that continue one count as 8, which is left out.
-_CLASSES = np.zeros(256, np.uint8)
-_CLASSES[33:127] = 6
+BYTE_CLASSES = np.zeros(256, np.uint8)
+BYTE_CLASSES[33:127] = 6
 for _class, _chars in ((1, b"abcdefghijklmnopqrstuvwxyz"), (2, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"), (3, b"0123456789"),
                        (4, b" \t\n\v\f\r"), (5, b".,;:'\"?!()-")):
-    _CLASSES[np.frombuffer(_chars, np.uint8)] = _class
-_CLASSES[128:192] = 8
-_CLASSES[192:] = 7
+    BYTE_CLASSES[np.frombuffer(_chars, np.uint8)] = _class
+BYTE_CLASSES[128:192] = 8
+BYTE_CLASSES[192:] = 7
 N_CLASSES = 8
 
 
-class _CommonWords:
+class CommonWords:
     """Stop words of all bundled languages, by hash."""
 
     def __init__(self) -> None:
@@ -55,10 +55,14 @@ class _CommonWords:
         texts = Texts(pa.array(words, pa.large_string()), ALPHANUMERIC, fold=True)
         self.hashes = np.unique(texts.hashes)
 
+    def find(self, texts: Texts) -> np.ndarray:
+        """For each word, its index among the common words, or their number."""
+        at = np.minimum(np.searchsorted(self.hashes, texts.hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == texts.hashes, at, len(self.hashes))
+
     def histograms(self, texts: Texts) -> np.ndarray:
         """For each text, how often it has each common word, and at the end any other."""
-        at = np.minimum(np.searchsorted(self.hashes, texts.hashes), len(self.hashes) - 1)
-        at = np.where(self.hashes[at] == texts.hashes, at, len(self.hashes))
+        at = self.find(texts)
         return _histograms(texts.word_text, at, len(texts), len(self.hashes) + 1)
 
 
@@ -68,16 +72,26 @@ def _histograms(owners: np.ndarray, values: np.ndarray, n: int, size: int) -> np
 
 def _class_histograms(texts: Texts) -> np.ndarray:
     owners = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
-    return _histograms(owners, _CLASSES[texts.bytes], len(texts), N_CLASSES + 1)[:, :N_CLASSES]
+    return _histograms(owners, BYTE_CLASSES[texts.bytes], len(texts), N_CLASSES + 1)[:, :N_CLASSES]
 
 
-def _repeats(texts: Texts, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def equal_things(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order that puts equal things of one text next to each other, and where one equals the one before."""
     keys = hashes ^ mix64(owners.astype(np.uint64) + np.uint64(1))
     order = np.argsort(keys, kind="stable")
     return order, np.concatenate([[False], keys[order][1:] == keys[order][:-1]])[: len(order)]
 
 
+def repeated_words(texts: Texts) -> np.ndarray:
+    """For each word, whether it is in a run of eight words that its text has twice or more."""
+    at, runs = texts.word_runs(REPEATED_RUN)
+    order, again = equal_things(texts.word_text[at], runs)
+    repeated = at[order[again | np.concatenate([again[1:], [False]])[: len(again)]]]
+    n = len(texts.hashes)
+    cover = np.bincount(repeated, minlength=n + 1) - np.bincount(repeated + REPEATED_RUN, minlength=n + 1)
+    return np.cumsum(cover)[:n] > 0
+
+
 def base_counts(texts: Texts) -> dict[str, np.ndarray]:
     """Counts for each text; words are anything but white space."""
     first, last = texts.words
@@ -88,14 +102,9 @@ def base_counts(texts: Texts) -> dict[str, np.ndarray]:
     starts, ends = texts.lines
     worded = np.searchsorted(first, starts) < np.searchsorted(first, ends)
     owners = np.searchsorted(texts.offsets, starts[worded], "right") - 1
-    order, again = _repeats(texts, owners, texts.line_hashes()[worded])
+    order, again = equal_things(owners, texts.line_hashes()[worded])
     duplicates = np.bincount(owners[order[again]], minlength=len(texts))
-    at, runs = texts.word_runs(REPEATED_RUN)
-    order, again = _repeats(texts, texts.word_text[at], runs)
-    repeated = at[order[again | np.concatenate([again[1:], [False]])[: len(again)]]]
-    n = len(texts.hashes)
-    cover = np.bincount(repeated, minlength=n + 1) - np.bincount(repeated + REPEATED_RUN, minlength=n + 1)
-    covered = texts.word_text[np.cumsum(cover)[:n] > 0]
+    covered = texts.word_text[repeated_words(texts)]
     return {
         "n_words": np.diff(texts.word_offsets),
         "word_chars": texts.count(in_words & ((texts.bytes & 0xC0) != 0x80)),
@@ -129,7 +138,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     reference, so at most 100 languages reach the driver. Null is no language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = _CommonWords()
+        common = CommonWords()
         size = N_CLASSES + len(common.hashes) + 1
         sums: dict[str, np.ndarray] = {}
         for batch in (c for b in batches for c in chunks(b, "text")):
@@ -156,7 +165,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
 
     counted = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).mapInArrow(
         count, "lang string, bin bigint, n bigint").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
-    words = len(_CommonWords().hashes) + 1
+    words = len(CommonWords().hashes) + 1
     last = N_CLASSES + words
     histograms = counted.groupBy("lang").agg(
         F.sum(F.when(F.col("bin") == last, F.col("n"))).alias("docs"), F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("bins"))
@@ -190,7 +199,7 @@ def judge_documents(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.
               ).format(docs.schema[doc_id].dataType.simpleString())
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = _CommonWords()
+        common = CommonWords()
         for batch in (c for b in batches for c in chunks(b, "text")):
             texts = Texts(batch.column("text"))
             counts = base_counts(texts)

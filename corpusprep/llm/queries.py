@@ -6,14 +6,19 @@ Each function takes a ``SparkSession`` and the folder that holds ``documents.par
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusprep.llm.boilerplate import drop_site_boilerplate, html_lines, url_host
 from corpusprep.llm.contamination import benchmark_passages
 from corpusprep.llm.divergence import judge_documents
+from corpusprep.llm.line_quality import MIN_SCORE, score_documents, train_line_field
 from corpusprep.llm.mixing import mix_sources
 from corpusprep.llm.sharding import shard_documents
+from corpusprep.llm.tokenfiles import read_token_files, write_token_files
+from corpusprep.session import fresh_folder
 
 #: Shares of the training mix by source: one large crawl, and twenty smaller sources of which the first five count double.
 SOURCE_WEIGHTS = {"src0": 0.2} | {f"src{k}": 0.06 if k <= 5 else 0.035 for k in range(1, 21)}
@@ -55,3 +60,29 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_documents(table(spark, data_dir, "documents"), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "tokens")
+
+
+def in_fold(column: str, folds: int, fold: int) -> Column:
+    """Whether a row falls into one of ``folds`` parts, dealt by the CRC-32 of the column as text; null falls into none."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labels."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    field = train_line_field(docs, labels.where(~in_fold("doc_id", 5, 0)))
+    return score_documents(docs, field).select(
+        "doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place and checksum in the corpus's token files, which are written first."""
+    return documents_by_token(spark, table(spark, data_dir, "documents"))
+
+
+def documents_by_token(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write ``docs`` to token files in a new folder, and read their places back."""
+    path = fresh_folder(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(docs, path, tokenizer, end_id=2, lower_case=True)
+    return read_token_files(spark, path, with_ids=False)
