@@ -24,7 +24,10 @@ _SHARE_BITS, _FREQUENCY_BITS = 8, 20  # weights sum to 2**8, frequencies of orde
 _TOTAL_BITS = np.uint64(_SHARE_BITS + _FREQUENCY_BITS)
 _WORD = np.uint64(32)
 _LOW = np.uint64(2**32 - 1)
-_SLOTS = 512, 1024  # places for guesses of order 1 and 2 in each block
+_SLOTS = 256, 256  # places for guesses of order 1 and 2 in each block
+
+#: The next trust in a guess that failed, for each trust so far, and then in one that held.
+_TRUST = np.array([0, 0, 1, 1, 2, 2, 3, 3, 1, 2, 3, 4, 5, 6, 7, 7], np.int32)
 
 
 class _Guesses:
@@ -59,11 +62,14 @@ class _Guesses:
         """``right`` says which guesses hold for ``ids``."""
         self._record[self._lanes + self._trust] = self._rate + ((right * np.int32(65535) - self._rate) >> 4)
         kept = np.where(self._trust > 1, self._seen, ids)
-        trust = np.where(right, np.minimum(self._trust + 1, 7), self._trust >> 1)
-        self._table[self._at] = kept << 3 | trust
+        self._table[self._at] = kept << 3 | _TRUST.take(self._trust + (right << 3))
         self._before, self._last = self._last, ids
 
 
+def _both(rows: np.ndarray) -> np.ndarray:
+    return rows[0] + rows[1]
+
+
 def _narrow(low: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Blocks whose interval is too small to go on; it is cut so that its upper 32 bits are settled."""
     small = np.flatnonzero(size <= _LOW)
@@ -99,8 +105,8 @@ def encode_ids(ids: np.ndarray) -> bytes:
     for column in np.ascontiguousarray(rows.T):
         seen, shares, rest = guesses.next()
         right = seen == column
-        start = rest * below.take(column) + ((shares * (seen < column)).sum(0, dtype=np.int32) << _FREQUENCY_BITS)
-        share = rest * table.take(column) + ((shares * right).sum(0, dtype=np.int32) << _FREQUENCY_BITS)
+        start = rest * below.take(column) + (_both(shares * (seen < column)) << _FREQUENCY_BITS)
+        share = rest * table.take(column) + (_both(shares * right) << _FREQUENCY_BITS)
         size >>= _TOTAL_BITS
         low += start.astype(np.uint64) * size
         size *= share.astype(np.uint64)
@@ -165,8 +171,8 @@ def decode_ids(data: bytes, only: list[int] | None = None) -> np.ndarray:
         found = np.where(~past_first & (value >= rest * below.take(first, mode="clip")), first, found)
         found = np.where(past_first & ~past_second & (less >= rest * below.take(second, mode="clip")), second, found)
         right = seen == found
-        start = rest * below.take(found) + ((shares * (seen < found)).sum(0, dtype=np.int32) << _FREQUENCY_BITS)
-        share = rest * table.take(found) + ((shares * right).sum(0, dtype=np.int32) << _FREQUENCY_BITS)
+        start = rest * below.take(found) + (_both(shares * (seen < found)) << _FREQUENCY_BITS)
+        share = rest * table.take(found) + (_both(shares * right) << _FREQUENCY_BITS)
         start = start.astype(np.uint64) * size
         low += start
         code -= start

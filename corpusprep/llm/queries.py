@@ -16,6 +16,7 @@ from corpusprep.llm.contamination import benchmark_passages
 from corpusprep.llm.divergence import judge_documents
 from corpusprep.llm.line_quality import MIN_SCORE, score_documents, train_line_field
 from corpusprep.llm.mixing import mix_sources
+from corpusprep.llm.ngram_join import ngram_components
 from corpusprep.llm.sharding import shard_documents
 from corpusprep.llm.tokenfiles import read_token_files, write_token_files
 from corpusprep.session import fresh_folder
@@ -86,3 +87,8 @@ def documents_by_token(spark: SparkSession, docs: DataFrame) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(docs, path, tokenizer, end_id=2, lower_case=True)
     return read_token_files(spark, path, with_ids=False)
+
+
+def ngram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the group that nearly equal sets of three-word shingles put them in."""
+    return ngram_components(table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -53,7 +53,7 @@ _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse."""
     if len(_POWERS[0]) < n:
-        size = max(n, CHUNK_BYTES + 1)
+        size = max(n + n // 4, CHUNK_BYTES + 1)
         for k, base in enumerate((_BASE, _INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
@@ -76,10 +76,12 @@ class Runs:
 class Texts:
     """A batch of texts. Nulls count as empty texts.
 
-    ``word_bytes`` says which bytes make up words; ``fold`` lower-cases A to Z.
+    ``word_bytes`` says which bytes make up words; ``fold`` lower-cases A to Z. A word also
+    ends between two bytes whose ``kinds`` are 1 and 2, or 2 and 1.
     """
 
-    def __init__(self, column: pa.Array, word_bytes: np.ndarray = NOT_SPACE, fold: bool = False):
+    def __init__(self, column: pa.Array, word_bytes: np.ndarray = NOT_SPACE, fold: bool = False,
+                 kinds: np.ndarray | None = None):
         column = pc.fill_null(column.cast(pa.large_string()), "")
         offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, column.offset * 8)
         data = column.buffers()[2]
@@ -87,7 +89,8 @@ class Texts:
         self.bytes = data[offsets[0] : offsets[-1]]
         self.offsets = offsets - offsets[0]
         self._inside = word_bytes[self.bytes]
-        self._codes = (_FOLDED if fold else _CODES)
+        self._codes = _FOLDED if fold else _CODES
+        self._kinds = kinds
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -106,6 +109,11 @@ class Texts:
         cuts = self.offsets[(self.offsets > 0) & (self.offsets < n)]
         first[cuts] = self._inside[cuts]  # a word never spans two texts
         last[cuts - 1] = self._inside[cuts - 1]
+        if self._kinds is not None:
+            kinds = self._kinds[self.bytes]
+            change = kinds[1:] * kinds[:-1] == 2
+            first[1:] |= change
+            last[:-1] |= change
         return np.flatnonzero(first), np.flatnonzero(last) + 1
 
     @cached_property
@@ -149,14 +157,14 @@ class Texts:
         return at, Runs(self.hashes)(at, at + n)
 
 
-def chunks(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` that hold at most ``CHUNK_BYTES`` of text, or one row."""
+def chunks(batch: pa.RecordBatch, text: str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` that hold at most ``most`` bytes of text, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(ends):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
         yield batch.slice(start, stop - start)
         start = stop
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +26,28 @@ from corpusprep.llm.textarrays import Texts, chunks
 
 #: A segment ends with the document that reaches so many ids.
 SEGMENT_IDS = 4_000_000
+#: Bytes of text that are looked up at once: more than elsewhere, as each distinct word is looked up once.
+CHUNK_BYTES = 4 << 20
 #: Words whose ids a Python worker remembers.
 MEMORY_WORDS = 2_000_000
 
 _SEGMENTS = "part int, segment int, documents bigint, ids bigint, doc_ids array<{}>, lengths array<bigint>, data binary"
 
 
+#: Words are cut between ASCII letters (1) and other ASCII characters (2), as tokenizers do, so that
+#: fewer of them differ. Not beside an apostrophe or a bar, which contractions and special tokens hold.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[33:127] = 2
+_KINDS[np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)] = 1
+_KINDS[np.frombuffer(b"'|", np.uint8)] = 0
+
+
 class WordTokens:
     """Token ids of texts by way of their distinct words.
 
-    For tokenizers that drop white space and never join what it separates. A word that
-    was met before costs a look-up; ``lower_case`` says that A to Z count as a to z.
+    For tokenizers that drop white space, and that join neither what it separates nor
+    letters with other signs. A word that was met before costs a look-up;
+    ``lower_case`` says that A to Z count as a to z.
     """
 
     def __init__(self, definition: str, lower_case: bool):
@@ -43,35 +55,39 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._ends, self._ids = [0], [np.zeros(0, np.int32)]
+        self._hashes = np.zeros(0, np.uint64)  # of the known words, ascending
+        self._starts, self._sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids, self._used = np.zeros(1 << 16, np.int32), 0
 
-    def _learn(self, words: list[str], hashes: list[int]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         found = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self._known.update(zip(hashes, range(len(self._ends) - 1, len(self._ends) + len(words)), strict=False))
-        self._ends.extend((self._ends[-1] + np.cumsum([len(x) for x in found])).tolist())
-        self._ids.append(np.fromiter((i for x in found for i in x), np.int32))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        total = int(sizes.sum())
+        while self._used + total > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+        self._ids[self._used : self._used + total] = np.fromiter(chain.from_iterable(found), np.int32, total)
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._starts = np.insert(self._starts, at, self._used + np.cumsum(sizes) - sizes)
+        self._sizes = np.insert(self._sizes, at, sizes)
+        self._used += total
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each text has."""
-        texts = Texts(column, fold=self._fold)
-        if len(self._known) > MEMORY_WORDS:
+        texts = Texts(column, fold=self._fold, kinds=_KINDS)
+        if len(self._hashes) > MEMORY_WORDS:
             self._forget()
         hashes, first, which = np.unique(texts.hashes, return_index=True, return_inverse=True)
-        keys, (starts, ends) = hashes.tolist(), texts.words
-        new = [k for k, h in enumerate(keys) if h not in self._known]
-        if new:
-            data = texts.bytes.tobytes()
-            self._learn([data[starts[first[k]] : ends[first[k]]].decode() for k in new], [keys[k] for k in new])
-        if len(self._ids) > 1:
-            self._ids = [np.concatenate(self._ids)] if len(self._ids) > 64 else self._ids
-        at = np.fromiter((self._known[h] for h in keys), np.int64, len(keys))
-        bounds = np.fromiter((self._ends[k] for k in at.tolist()), np.int64, len(at))
-        sizes = np.fromiter((self._ends[k + 1] for k in at.tolist()), np.int64, len(at)) - bounds
-        flat = np.concatenate(self._ids) if len(self._ids) > 1 else self._ids[0]
-        bounds, sizes = bounds[which], sizes[which]
+        at = np.searchsorted(self._hashes, hashes)
+        new = np.flatnonzero(self._hashes[np.minimum(at, len(self._hashes) - 1)] != hashes) if len(self._hashes) else np.arange(len(hashes))
+        if len(new):
+            data, (starts, ends) = texts.bytes.tobytes(), texts.words
+            cuts = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            self._learn(hashes[new], [data[a:b].decode() for a, b in cuts])
+            at = np.searchsorted(self._hashes, hashes)
+        starts, sizes = self._starts[at][which], self._sizes[at][which]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = flat[np.repeat(bounds - ends[:-1], sizes) + np.arange(ends[-1])]
+        ids = self._ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
         return ids, np.diff(ends[texts.word_offsets])
 
 
@@ -113,7 +129,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 whole(names), whole(pa.array(lengths)), pa.array([encode_ids(ids)], pa.binary())],
                 names=["part", "segment", "documents", "ids", "doc_ids", "lengths", "data"])
 
-        for batch in (c for b in batches for c in chunks(b, "text")):
+        for batch in (c for b in batches for c in chunks(b, "text", CHUNK_BYTES)):
             ids, lengths = tokens.encode(batch.column("text"))
             held.append((batch.column("doc_id"), np.insert(ids, np.cumsum(lengths), end_id), lengths + 1))
             if sum(len(x[1]) for x in held) >= SEGMENT_IDS:
