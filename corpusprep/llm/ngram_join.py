@@ -242,3 +242,16 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         .select("set_id", F.coalesce("least", "rep.doc_id").alias("least")).checkpoint()
     return rows.join(groups, "set_id", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = N, percent: int = PERCENT) -> DataFrame:
+    """One row for each group of :func:`ngram_components`, that of the smallest ``doc_id``, with all columns of ``docs``.
+
+    Documents without n-grams are no group and all stay, as do rows without an id unless a
+    row with one is in their group. Of rows with the same id and text one stays.
+    """
+    groups = ngram_components(docs, doc_id, text, n, percent)
+    stays = groups.where("n_shingles = 0 or doc_id <=> component_id").select(
+        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).distinct()
+    kept = docs.join(stays, F.col(doc_id).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__key")))
+    return kept.dropDuplicates(["__id", "__key"]).select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -60,7 +60,8 @@ class WordTokens:
         self._ids, self._used = np.zeros(1 << 16, np.int32), 0
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [x.ids for x in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        parts = (words[k : k + 1000] for k in range(0, len(words), 1000))
+        found = [x.ids for part in parts for x in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         total = int(sizes.sum())
         while self._used + total > len(self._ids):
