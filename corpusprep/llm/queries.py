@@ -17,6 +17,7 @@ from corpusprep.llm.divergence import judge_documents
 from corpusprep.llm.line_quality import MIN_SCORE, score_documents, train_line_field
 from corpusprep.llm.mixing import mix_sources
 from corpusprep.llm.ngram_join import ngram_components
+from corpusprep.llm.recurrent_lm import score_likelihood
 from corpusprep.llm.sharding import shard_documents
 from corpusprep.llm.tokenfiles import read_token_files, write_token_files
 from corpusprep.session import fresh_folder
@@ -92,3 +93,11 @@ def documents_by_token(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def ngram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the group that nearly equal sets of three-word shingles put them in."""
     return ngram_components(table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of every document under a model of six sevenths of them."""
+    docs = table(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", 7, 2)
+    return score_likelihood(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
