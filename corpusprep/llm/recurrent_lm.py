@@ -23,9 +23,9 @@ from corpusprep.session import shared_dir
 #: Most frequent words that every task knows; counts of all others are joined.
 KNOWN_WORDS = 1 << 18
 #: Words with a class of their own, and classes by frequency; each of the latter has four shapes.
-OWN_CLASSES, BANDS = 39, 5
+OWN_CLASSES, BANDS = 27, 4
 N_CLASSES = 1 + OWN_CLASSES + 4 * (BANDS + 1)
-HIDDEN = 24
+HIDDEN = 16
 #: Words over which errors are carried back.
 WINDOW = 16
 #: Documents for the common first fit.
