@@ -11,6 +11,7 @@ configuration.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -21,16 +22,14 @@ from corpusprep.plans.pipeline import stage_keys, stages
 from corpusprep.plans.posts import distinct_posts
 
 
-# Each configuration becomes columns of one projection, so the set compared
-# at once is bounded.
-MAX_CONFIGS = 1000
+# Each configuration becomes columns of one projection, so this many are
+# compared at once; more are compared group by group.
+GROUP_CONFIGS = 100
 
 
 def runnable_configs(configs: DataFrame) -> dict[int, CleaningConfig]:
     """config_id -> resolved configuration, for configurations that are not
     rejected and do not lemmatise."""
-    if configs.limit(MAX_CONFIGS + 1).count() > MAX_CONFIGS:
-        raise ValueError(f"more than {MAX_CONFIGS} configurations; compare them in smaller sets")
     out: dict[int, CleaningConfig] = {}
     for row in configs.select("config_id", "config_json").orderBy("config_id").toLocalIterator():
         res = resolve_config_text(row["config_json"])
@@ -85,6 +84,10 @@ def config_impact(
     text_col: str = "body",
 ) -> DataFrame:
     """config_id, posts, nulls, chars, words for every configuration in ``configs``."""
+    if len(configs) > GROUP_CONFIGS:
+        items = sorted(configs.items())
+        groups = [dict(items[k : k + GROUP_CONFIGS]) for k in range(0, len(items), GROUP_CONFIGS)]
+        return functools.reduce(DataFrame.unionByName, (config_impact(posts, g, lists, text_col) for g in groups))
     distinct_cfgs: list[CleaningConfig] = []
     index: dict[CleaningConfig, int] = {}
     for cfg in configs.values():

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from corpusprep.functions.patterns import LETTERS_ONLY
 from corpusprep.plans.posts import post_words
+from corpusprep.session import materialize
 
 
 def _per_post_word(words: DataFrame, *keys: str) -> DataFrame:
@@ -63,7 +64,7 @@ def word_bigram_counts(social: DataFrame) -> DataFrame:
         F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
         F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
     )
-    exploded = social.where(F.size(words) >= 2).select(
+    exploded = social.select(
         "post_id", F.explode(pairs).alias("p")
     ).select("post_id", F.col("p.0").alias("first"), F.col("p.1").alias("second"))
     per_post = exploded.groupBy("post_id", "first", "second").agg(F.count(F.lit(1)).alias("c"))
@@ -94,7 +95,8 @@ def vocabulary_build(social: DataFrame, min_df: int = 5) -> DataFrame:
 
 def dense_index(df: DataFrame, order, name: str) -> DataFrame:
     """Add a gap-free 0-based index in ``order`` without a single-task window."""
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    # Stored once: a second sort could cut the partitions elsewhere.
+    sorted_df = materialize(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
     w_local = Window.partitionBy("_part").orderBy(*order)
     local = sorted_df.withColumn("_local", F.row_number().over(w_local) - 1)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -121,7 +123,8 @@ def tfidf_top_terms(social: DataFrame, k: int = 3) -> DataFrame:
     lengths = social.select("post_id", F.size(F.split("clean", " ")).alias("L")).where(
         F.col("clean").isNotNull()
     )
-    df = per_post.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    # Stored, so that the join below can split the rows of a frequent word.
+    df = materialize(per_post.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
     n_posts = lengths.agg(F.count(F.lit(1)).alias("N"))
     scored = (
         per_post.join(df, "word")
@@ -194,7 +197,7 @@ def text_length_stats(social: DataFrame) -> DataFrame:
         "language",
         F.char_length("body").alias("raw"),
         F.coalesce(F.char_length("clean"), F.lit(0)).alias("cl"),
-        F.coalesce(F.size(F.split("clean", " ")), F.lit(0)).alias("nw"),
+        F.when(F.col("clean").isNull(), 0).otherwise(F.size(F.split("clean", " "))).alias("nw"),
     )
     return df.groupBy("language").agg(
         F.count(F.lit(1)).alias("posts"),
@@ -210,7 +213,7 @@ def author_clean_volume(social: DataFrame) -> DataFrame:
     author (a tenth of all posts) from becoming one hot task."""
     df = social.select(
         "author_id",
-        F.coalesce(F.size(F.split("clean", " ")), F.lit(0)).alias("nw"),
+        F.when(F.col("clean").isNull(), 0).otherwise(F.size(F.split("clean", " "))).alias("nw"),
         F.when(F.col("clean").isNull(), 1).otherwise(0).alias("empty"),
     )
     return df.groupBy("author_id").agg(
@@ -241,14 +244,16 @@ def duplicate_clean_groups(social: DataFrame) -> DataFrame:
     Grouping is by a 128-bit digest of the text rather than the text itself,
     so the shuffle moves 16 bytes per post instead of the whole text; the
     group id and size come from one aggregation, then a join back to members.
-    A group holding a third of all posts is still one aggregation row.
+    A group holding a third of all posts is still one aggregation row. The
+    groups are stored first, so that adaptive execution can split the members
+    of a large group in the join.
     """
     keyed = social.where(F.col("clean").isNotNull()).select(
         "post_id", F.unhex(F.md5("clean")).alias("h"), F.char_length("clean").alias("len")
     )
-    groups = keyed.groupBy("h", "len").agg(
+    groups = materialize(keyed.groupBy("h", "len").agg(
         F.min("post_id").alias("group_id"), F.count(F.lit(1)).alias("size")
-    ).where(F.col("size") >= 2)
+    ).where(F.col("size") >= 2))
     return keyed.join(groups, ["h", "len"]).select("post_id", "group_id", "size")
 
 
