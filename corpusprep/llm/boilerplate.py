@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusprep.session import shared_dir
+
 #: A line on a larger share of its host's pages is boilerplate.
 MAX_PAGE_SHARE = 0.1
 #: A line on fewer pages is never boilerplate, so small sites keep their texts.
@@ -44,6 +46,7 @@ def drop_site_boilerplate(pages: DataFrame, lines: Column, host: Column, page_id
     on fewer than ``min_pages`` pages stay, as do all lines of pages without a host.
     Null lines count as none.
     """
+    shared_dir(pages.sparkSession)
     read = pages.select(F.col(page_id).alias("page_id"), host.alias("host"),
                         F.coalesce(lines, F.array().cast("array<string>")).alias("lines"))
     sited = read.where(F.col("host").isNotNull())
@@ -51,8 +54,9 @@ def drop_site_boilerplate(pages: DataFrame, lines: Column, host: Column, page_id
     counts = on_pages.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
     totals = pages.select(host.alias("host")).groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     # At most 1 / max_page_share times the lines of a mean page, for any host.
+    # Stored, so that the join below can split the pages of a large host.
     common = counts.join(totals, "host").where(F.col("n") > max_page_share * F.col("pages")) \
-        .groupBy("host").agg(F.collect_set("line").alias("common"))
+        .groupBy("host").agg(F.collect_set("line").alias("common")).checkpoint()
     # Pages without a host match nothing; keys of their own spread them over all tasks.
     keyed = read.withColumn("site", F.coalesce("host", F.concat(F.lit("\n"), F.xxhash64("lines").cast("string"))))
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(
