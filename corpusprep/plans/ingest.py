@@ -1,9 +1,10 @@
 """Intake of raw JSON post deliveries.
 
-Each payload is parsed once with ``try_parse_json`` into a ``VARIANT``, which
-keeps the JSON type of every value: an integer literal stays an integer, while
-a quoted number is a string and ``1.5``, ``1.0`` or ``1e3`` become decimals or
-doubles. That makes the validity rules exact without a Python worker.
+The fields of a post are read from its payload as ``VARIANT`` values, which keep
+the JSON type: an integer literal stays an integer, while a quoted number is a
+string and ``1.5``, ``1.0`` or ``1e3`` become decimals or doubles. That makes the
+validity rules exact without a Python worker. Of a repeated key, the last value
+counts.
 
 A delivery is valid when the payload is a JSON object whose ``post_id`` is a
 JSON integer that fits in 64 bits and whose ``text`` is a JSON string. Valid
@@ -24,8 +25,20 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _ISO_SECONDS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})$"
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+_FIELDS = ("post_id", "author_id", "lang", "text", "created_at")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(payload: Column) -> Column:
+    """Whether the whole text is one JSON object.
+
+    Spark's JSON functions stop after the first value and ignore what follows. Text
+    after the object can close a surrounding array or a surrounding object, but not
+    both, so the payload must read as the only value of either.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"":'), payload, F.lit("}")))) == 1
+    return F.from_json(payload, "map<string,string>", _STRICT).isNotNull() & F.coalesce(in_array & in_object, F.lit(False))
 
 
 def _type(v: Column) -> Column:
@@ -35,15 +48,13 @@ def _type(v: Column) -> Column:
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Every delivery with its parse: feed_id, received_at, payload, reason
     (NULL when valid) and the typed post columns."""
-    v = F.try_parse_json(F.col("payload"))
-    parsed = feed.select("feed_id", "received_at", "payload", v.alias("v"))
-    pid, text = _field(F.col("v"), "post_id"), _field(F.col("v"), "text")
-    author, lang, created = (_field(F.col("v"), n) for n in ("author_id", "lang", "created_at"))
-    is_object = F.coalesce(_type(F.col("v")).startswith("OBJECT"), F.lit(False))
+    fields = F.from_json("payload", ", ".join(f"{name} VARIANT" for name in _FIELDS), _STRICT)
+    parsed = feed.select("feed_id", "received_at", "payload", is_json_object(F.col("payload")).alias("is_object"), fields.alias("v"))
+    pid, author, lang, text, created = (F.col(f"v.{name}") for name in _FIELDS)
     pid_ok = F.coalesce(_type(pid).isin(*_INTEGER_TYPES), F.lit(False))
     text_ok = F.coalesce(_type(text) == "STRING", F.lit(False))
     reason = (
-        F.when(~is_object, "unreadable")
+        F.when(~F.col("is_object"), "unreadable")
         .when(~pid_ok, "bad_post_id")
         .when(~text_ok, "bad_text")
     )

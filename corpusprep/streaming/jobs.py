@@ -9,11 +9,10 @@ with the same checkpoint resumes where the last run stopped.
   appends cleaned rows to a Parquet file sink, whose commit log makes each
   micro-batch land exactly once.
 * The windowed counts and sessions admit a row only when it arrived at most
-  two hours after it was created, drop re-delivered posts with
-  ``dropDuplicatesWithinWatermark`` (state bounded by a watermark on
-  ``created_at``), and log per-batch partial results
+  two hours after it was created, whenever it is read. They drop re-delivered
+  posts with state per ``post_id`` and log per-batch partial results
   (:mod:`corpusprep.streaming.logs`); their published tables merge the
-  partials, so windows still open at the end of the input are included.
+  partials, so older rows read later correct the windows they belong to.
 * The intake and update jobs log each batch's best row per key and publish a
   latest-wins view, i.e. an upsert keyed by ``post_id``.
 """
@@ -68,11 +67,13 @@ def read_clean_posts(spark: SparkSession, out_path: str) -> DataFrame:
 def admitted_posts(stream: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
     """Posts that arrived at most ``late_after`` after creation, each post once.
 
-    The watermark on ``created_at`` uses the same delay, so state for a post
-    is dropped once no copy of it can still be admitted.
+    Lateness is a property of the row, not of when its file is read, so there is
+    no watermark: one would drop older files that are read after newer ones. The
+    state is one small entry per ``post_id``; use the RocksDB state store
+    provider for large inputs.
     """
     on_time = stream.where(F.col("ingested_at") <= F.col("created_at") + F.expr(f"INTERVAL {late_after}"))
-    return on_time.withWatermark("created_at", late_after).dropDuplicatesWithinWatermark(["post_id"])
+    return on_time.dropDuplicates(["post_id"])
 
 
 def _run_logged(rows: DataFrame, partial, log_path: str, checkpoint: str) -> None:

@@ -19,13 +19,13 @@ ARRIVAL_COLUMN = {"social_posts": "ingested_at", "post_feed": "received_at"}
 
 
 def _split(src_dir, name, out_dir, parts):
-    """Copy one table into ``parts`` files in arrival order (a live feed
-    delivers rows by their arrival time); returns the folder layout used by
-    stream_table (``<out_dir>/<name>.parquet/part-i.parquet``)."""
+    """Copy one table into ``parts`` files, the latest arrivals first, so that older
+    rows are read after newer ones; returns the folder layout used by stream_table
+    (``<out_dir>/<name>.parquet/part-i.parquet``)."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
     arrival = ARRIVAL_COLUMN.get(name)
     if arrival:
-        table = table.sort_by(arrival)
+        table = table.sort_by([(arrival, "descending")])
     folder = os.path.join(out_dir, "in", f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
     n = table.num_rows
