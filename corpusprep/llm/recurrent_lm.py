@@ -69,9 +69,31 @@ def count_words(docs: DataFrame) -> DataFrame:
         .groupBy("word", "shape").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The ``most`` most frequent words.
+
+    Each task hands on as many rows as are asked for, so rarer words are left out
+    first, by the number of words in each power of two of the counts.
+    """
+    level = F.floor(F.log2("n"))
+    lowest, found = 0, 0
+    for row in counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("level")).collect():
+        lowest, found = row["level"], found + row["words"]
+        if found >= most:
+            break
+    return counts.where(level >= lowest).orderBy(F.desc("n"), "word").limit(most)
+
+
+def first_documents(docs: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` documents with the lowest hashes of their texts, sought among about twice as many."""
+    text = F.xxhash64("text")
+    share = 2 * most / max(docs.count(), 1)
+    return (docs if share >= 1 else docs.where(text < int(share * 2**64) - 2**63)).orderBy(text).limit(most)
+
+
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    """The known words and totals; at most ``KNOWN_WORDS`` rows reach the driver."""
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    """The known words and totals; the driver gets a few times ``KNOWN_WORDS`` rows at most."""
+    top = frequent_words(counts, KNOWN_WORDS).toPandas()
     totals = counts.groupBy("shape").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas().set_index("shape")
     hashes, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     rank = np.arange(len(top))
@@ -196,7 +218,7 @@ def train_network(docs: DataFrame, words: Vocabulary) -> GatedNetwork:
         return train
 
     start = None
-    for part, step in ((docs.orderBy(F.xxhash64("text")).limit(FIRST_DOCUMENTS).coalesce(1), 0.01), (docs, 0.002)):
+    for part, step in ((first_documents(docs, FIRST_DOCUMENTS).coalesce(1), 0.01), (docs, 0.002)):
         sums = part.select("text").mapInArrow(fit(start, step), "at bigint, value double, weight double") \
             .groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).orderBy("at").toPandas()
         start = sums["value"].to_numpy() if len(sums) else start

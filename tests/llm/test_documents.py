@@ -12,7 +12,7 @@ from corpusprep.llm.divergence import judge_documents
 from corpusprep.llm.line_quality import LineField, good_documents, score_documents, train_line_field
 from corpusprep.llm.mixing import mix_sources, poisson_steps
 from corpusprep.llm.ngram_join import ngram_components, one_of_each_group
-from corpusprep.llm.recurrent_lm import score_likelihood
+from corpusprep.llm.recurrent_lm import first_documents, frequent_words, score_likelihood
 from corpusprep.llm.sharding import shard_documents
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words string"
@@ -161,6 +161,16 @@ def test_line_quality_on_held_out_rows(spark):
     assert good_documents(docs, field).count() == 100
 
 
+def test_frequent_words_and_first_documents(spark):
+    counts = spark.range(1, 2001).selectExpr("id as word", "0 as shape", "2000 div id as n")
+    for most in (1, 3, 700, 5000):
+        assert [r["word"] for r in frequent_words(counts, most).collect()] == list(range(1, min(most, 2000) + 1))
+    texts = spark.range(1000).selectExpr("cast(id as string) as text")
+    lowest = [r["text"] for r in texts.selectExpr("text", "xxhash64(text) as h").orderBy("h").limit(50).collect()]
+    assert [r["text"] for r in first_documents(texts, 50).collect()] == lowest
+    assert first_documents(texts, 2000).count() == 1000
+
+
 def test_likelihood(docs):
     got = score_likelihood(docs, docs.where("doc_id <= 9")).collect()
     counts = collections.Counter(w for r in ROWS if r[0] and r[0] <= 9 for w in [*words_of(r[1]), None])
