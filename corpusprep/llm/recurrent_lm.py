@@ -49,8 +49,9 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all tokens with an end after each text, their shapes (0 to 3), and the number in each text."""
     texts = Texts(batch.column("text"), fold=True)
     starts, ends = texts.words
-    signs = np.concatenate([[0], np.cumsum(~ALPHANUMERIC[texts.bytes])])
-    wide = np.concatenate([[0], np.cumsum(texts.bytes > 127)])
+    signs, wide = np.zeros((2, len(texts.bytes) + 1), np.int32)
+    np.cumsum(~ALPHANUMERIC[texts.bytes], out=signs[1:])
+    np.cumsum(texts.bytes > 127, out=wide[1:])
     shapes = 2 * (signs[ends] > signs[starts]) + (wide[ends] > wide[starts])
     at = texts.word_offsets[1:]
     return np.insert(texts.hashes, at, END), np.insert(shapes, at, 0), np.diff(texts.word_offsets) + 1
@@ -59,7 +60,7 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def count_words(docs: DataFrame) -> DataFrame:
     """word (a hash), shape and n for all words of the column ``text``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (c for b in batches for c in chunks(b, "text", 8 << 20)):
+        for batch in (c for b in batches for c in chunks(b, "text", 4 << 20)):
             hashes, shapes, _ = _tokens(batch)
             words, first, n = np.unique(hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(shapes[first].astype(np.int32)), pa.array(n)],
