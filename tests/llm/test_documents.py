@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from corpusprep.llm.contamination import benchmark_passages, without_benchmark_passages
 from corpusprep.llm.divergence import judge_documents
 from corpusprep.llm.line_quality import LineField, good_documents, score_documents, train_line_field
@@ -83,6 +84,15 @@ def test_one_of_each_group(docs):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 5, 6, 7, 8, 11, 12]
 
 
+def test_pipeline_drops_copies_with_a_few_changed_words(spark):
+    """Two of 104 words differ: 82 % of the five-word shingles agree, but only 89 % of the three-word ones."""
+    words = [f"w{k}" for k in range(104)]
+    changed = ["new" + w if k in (30, 60) else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id bigint, text string")
+    assert ngram_components(docs).select("component_id").distinct().count() == 2
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+
+
 def test_passages_match_brute_force(spark, docs):
     base = BASE.split()
     items = [(1, " ".join(base[10:30])), (2, "ONE, two!"), (3, None), (4, "--"), (5, sentence(3, 30_000)[-200:]), (1, " ".join(base[10:30]))]
