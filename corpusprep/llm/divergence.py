@@ -1,9 +1,9 @@
 """Rules that tell ordinary prose from noise by how its characters and common words are distributed.
 
 A document's histograms over character classes and over common words are compared
-with those of each language of the corpus by the Jensen-Shannon distance. Noise
-differs from every language. Counts of repetition and symbols, and a rule on them,
-come first.
+with those of its own language and of the corpus's large ones by the Jensen-Shannon
+distance. Noise differs from every language. Counts of repetition and symbols, and a
+rule on them, come first.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from corpusprep.functions.stopwords import default_stopwords
 from corpusprep.llm.textarrays import ALPHANUMERIC, Texts, byte_set, chunks, mix64
+from corpusprep.session import shared_dir
 
 #: Documents with fewer words, or with a larger percentage of words in repeated runs, fail.
 MIN_WORDS = 20
@@ -30,7 +31,9 @@ MAX_CLASS_DISTANCE = 0.18
 MAX_WORD_DISTANCE = 0.45
 #: Texts with a larger percentage of symbols don't count for a language's histograms.
 MAX_REFERENCE_SYMBOLS_PERCENT = 1
-#: A language needs this share of the documents to be compared with; so there are at most 100.
+#: Words that a language needs for histograms of its own.
+MIN_REFERENCE_WORDS = 2000
+#: Languages with this share of the documents, at most 100, are compared with all documents, others with their own.
 MIN_LANGUAGE_SHARE = 0.01
 
 SYMBOLS = byte_set(b"#*$%&|<>")
@@ -130,12 +133,13 @@ def jensen_shannon(rows: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(total[:, 0] > 0, np.sqrt(np.clip((left + right) / 2, 0, 1)), 1.0)
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, tuple[np.ndarray, np.ndarray]]:
+def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Character classes and common words of each language, over all documents that pass the base rule
     and have few symbols.
 
-    A language with less than ``MIN_LANGUAGE_SHARE`` of those documents has no
-    reference, so at most 100 languages reach the driver. Null is no language.
+    Returns ``lang``, ``docs`` (the number of those documents) and ``bins`` (counts by
+    position in the histograms, one after the other) for each language with
+    ``MIN_REFERENCE_WORDS``. Null is no language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = CommonWords()
@@ -165,20 +169,21 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
 
     counted = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).mapInArrow(
         count, "lang string, bin bigint, n bigint").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
-    words = len(CommonWords().hashes) + 1
-    last = N_CLASSES + words
-    histograms = counted.groupBy("lang").agg(
-        F.sum(F.when(F.col("bin") == last, F.col("n"))).alias("docs"), F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("bins"))
-    total = counted.where(F.col("bin") == last).agg(F.sum("n")).first()[0] or 0
-    out = {}
-    for row in histograms.where(F.col("docs") >= MIN_LANGUAGE_SHARE * total).collect():
-        values = np.zeros(last + 1)
-        values[list(row["bins"])] = list(row["bins"].values())
-        out[row["lang"]] = values[:N_CLASSES], values[N_CLASSES:last]
-    return out
-
-
-def judge_documents(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.ndarray]] | None = None,
+    last = N_CLASSES + len(CommonWords().hashes) + 1
+    of_words = (F.col("bin") >= N_CLASSES) & (F.col("bin") < last)
+    return counted.groupBy("lang").agg(
+        F.sum(F.when(F.col("bin") == last, F.col("n"))).alias("docs"), F.sum(F.when(of_words, F.col("n"))).alias("words"),
+        F.map_from_entries(F.collect_list(F.when(F.col("bin") < last, F.struct("bin", "n")))).alias("bins")) \
+        .where(F.col("words") >= MIN_REFERENCE_WORDS).drop("words")
+
+
+def _dense(bins: dict[int, int], size: int) -> tuple[np.ndarray, np.ndarray]:
+    values = np.zeros(size)
+    values[list(bins)] = list(bins.values())
+    return values[:N_CLASSES], values[N_CLASSES:]
+
+
+def judge_documents(docs: DataFrame, references: DataFrame | None = None,
                     doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Counts, distances and verdict for every document.
 
@@ -187,13 +192,19 @@ def judge_documents(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.
     ``word_chars`` (characters in words), ``n_symbols`` (of ``#*$%&|<>``),
     ``n_dup_lines`` (lines with a word that equal an earlier line),
     ``n_repeat_words`` (words in runs of eight that the text has twice or more),
-    ``base_failed``, ``class_distance`` and ``word_distance`` to the nearest language
-    (null where the text is too short to judge, or there is no reference) and
-    ``kept``. Null and empty texts count as having no words, and fail. Other columns
+    ``base_failed``, ``class_distance`` and ``word_distance`` to the nearest of its own
+    and the large languages (null where the text is too short to judge, or its own
+    language has no reference; then they don't count) and ``kept``. Null and empty texts count as having no words, and fail. Other columns
     are left out.
     """
     if references is None:
         references = language_references(docs, text, lang)
+    shared_dir(docs.sparkSession)
+    references = references.checkpoint()
+    size = N_CLASSES + len(CommonWords().hashes) + 1
+    large = F.col("docs") >= MIN_LANGUAGE_SHARE * (references.agg(F.sum("docs")).first()[0] or 0)
+    shared = {row["lang"]: _dense(row["bins"], size) for row in references.where(large).collect()}
+    small = references.where(~large).select("lang", "bins")
     schema = ("doc_id {}, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
               "base_failed boolean, class_distance double, word_distance double, kept boolean"
               ).format(docs.schema[doc_id].dataType.simpleString())
@@ -206,8 +217,14 @@ def judge_documents(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.
             failed = base_failed(counts)
             classes = _class_histograms(texts)
             words = common.histograms(Texts(batch.column("text"), ALPHANUMERIC, fold=True))
-            near = [np.min([jensen_shannon(rows, ref[k]) for ref in references.values()] or [np.full(len(texts), np.nan)], 0)
+            near = [np.min([jensen_shannon(rows, ref[k]) for ref in shared.values()] or [np.ones(len(texts))], 0)
                     for k, rows in enumerate((classes, words))]
+            langs = batch.column("lang").to_numpy(zero_copy_only=False)
+            for name in set(langs) - set(shared):
+                own = np.flatnonzero(langs == name) if name is not None else np.flatnonzero(batch.column("lang").is_null())
+                bins = batch.column("bins")[int(own[0])].as_py()
+                for k, rows in enumerate((classes, words)):
+                    near[k][own] = np.minimum(near[k][own], jensen_shannon(rows[own], _dense(dict(bins), size)[k])) if bins else np.nan
             near[0][classes.sum(1) < MIN_CHARS_JUDGED] = np.nan
             near[1][counts["n_words"] < MIN_WORDS_JUDGED] = np.nan
             kept = ~failed & ~(near[0] > MAX_CLASS_DISTANCE) & ~(near[1] > MAX_WORD_DISTANCE)
@@ -216,4 +233,11 @@ def judge_documents(docs: DataFrame, references: dict[str, tuple[np.ndarray, np.
                  *(pa.array(d, from_pandas=True) for d in near), pa.array(kept)],
                 names=["doc_id", *counts, "base_failed", "class_distance", "word_distance", "kept"])
 
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(judge, schema)
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    no_bins = F.lit(None).cast(references.schema["bins"].dataType).alias("bins")
+    if small.isEmpty():
+        return rows.select("*", no_bins).mapInArrow(judge, schema)
+    # Only documents of small languages are joined, so the texts of the others aren't shuffled.
+    joined = F.col("lang").isNotNull() & ~F.col("lang").isin(*shared)
+    own = rows.where(joined).join(small, "lang", "left").select("doc_id", "text", "lang", "bins")
+    return rows.where(~joined).select("*", no_bins).unionByName(own).mapInArrow(judge, schema)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from corpusprep.functions.stopwords import default_stopwords
 from corpusprep.llm.contamination import benchmark_passages, without_benchmark_passages
 from corpusprep.llm.divergence import judge_documents
 from corpusprep.llm.line_quality import LineField, good_documents, score_documents, train_line_field
@@ -142,6 +143,21 @@ def test_rule_counts_match_brute_force(docs):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_small_languages_are_judged_by_their_own_words(spark):
+    """Under 1 % of the documents are German; one language has a single text, and one German text is made-up noise."""
+    def prose(language, seed, n):
+        rng = np.random.default_rng(seed)
+        common = sorted(w for w in default_stopwords()[language] if w.isascii() and w.isalpha())[:12]
+        return " ".join(rng.choice(common) if k % 2 else "".join(rng.choice(list("abdeilmnorstu"), 6)) for k in range(n))
+
+    rows = [(k, prose("english", k, 60), "en") for k in range(3000)] + [(k, prose("german", k, 120), "de") for k in range(3000, 3025)]
+    rows += [(4000, prose("finnish", 1, 120), "fi"), (4001, prose("finnish", 2, 120), None), (4002, " ".join(f"zq{k}x" for k in range(120)), "de")]
+    got = {r["doc_id"]: r for r in judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert len(got) == len(rows)
+    assert [k for k, r in got.items() if not r["kept"]] == [4002]
+    assert all(got[k]["word_distance"] is None for k in (4000, 4001)) and got[3000]["word_distance"] < 0.45
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     features, lengths = rng.normal(size=(9, 3)), np.array([1, 5, 3])
