@@ -23,11 +23,13 @@ from corpusprep.session import shared_dir
 #: Most frequent words that every task knows; counts of all others are joined.
 KNOWN_WORDS = 1 << 18
 #: Words with a class of their own, and classes by frequency; each of the latter has four shapes.
-OWN_CLASSES, BANDS = 27, 4
+OWN_CLASSES, BANDS = 39, 5
 N_CLASSES = 1 + OWN_CLASSES + 4 * (BANDS + 1)
-HIDDEN = 16
+HIDDEN = 24
 #: Words over which errors are carried back.
 WINDOW = 16
+#: Words whose class probabilities are computed at once, so that they stay in the processor's cache.
+CACHED_ROWS = 1024
 #: Documents for the common first fit.
 FIRST_DOCUMENTS = 3000
 END = np.uint64(0)
@@ -121,6 +123,7 @@ class GatedNetwork:
         total = np.zeros(len(lengths))
         state = np.zeros((len(lengths), HIDDEN), np.float32)
         last = np.zeros(len(lengths), np.int64)  # an end comes before every text
+        ones = np.ones(N_CLASSES, np.float32)
         mean, square, step = np.zeros_like(self.values), np.zeros_like(self.values), 0
         for first in range(0, int(sizes.max(initial=0)), WINDOW):
             past, live = [], []
@@ -128,7 +131,10 @@ class GatedNetwork:
                 n = int(np.searchsorted(-sizes, -t, "left"))  # texts longer than t
                 mixed, h = self.inputs[last[:n]], state[:n]
                 carried = h @ self.carry
-                gates = 1 / (1 + np.exp(-(mixed[:, : 2 * HIDDEN] + carried[:, : 2 * HIDDEN])))
+                gates = mixed[:, : 2 * HIDDEN] + carried[:, : 2 * HIDDEN]
+                np.exp(np.negative(gates, out=gates), out=gates)
+                gates += 1
+                np.reciprocal(gates, out=gates)
                 new = np.tanh(mixed[:, 2 * HIDDEN :] + gates[:, HIDDEN:] * carried[:, 2 * HIDDEN :])
                 after = h + gates[:, :HIDDEN] * (new - h)
                 past.append((last[:n], h, carried[:, 2 * HIDDEN :], gates, new))
@@ -138,18 +144,25 @@ class GatedNetwork:
             ends = np.cumsum([len(x) for x in live])
             hidden = np.concatenate(live)
             targets = np.concatenate([classes[starts[: len(x)] + first + k] for k, x in enumerate(live)])
-            scores = hidden @ self.output + self.bias
-            scores -= scores.max(1, keepdims=True)
-            chances = np.exp(scores)
-            sums = chances.sum(1)
-            logs = scores[np.arange(len(targets)), targets] - np.log(sums)
+            logs, errors = np.empty(len(targets), np.float32), np.empty((len(targets) if learn else 0, N_CLASSES), np.float32)
+            for a in range(0, len(targets), CACHED_ROWS):
+                rows = slice(a, a + CACHED_ROWS)
+                scores = hidden[rows] @ self.output
+                scores += self.bias
+                scores -= scores.max(1, keepdims=True)
+                at = np.arange(len(scores)), targets[rows]
+                hits = scores[at]
+                np.exp(scores, out=scores)
+                sums = scores @ ones
+                logs[rows] = hits - np.log(sums)
+                if learn:
+                    np.divide(scores, sums[:, None], out=errors[rows])
+                    errors[rows][at] -= 1
             for x, part in zip(live, np.split(logs, ends[:-1]), strict=True):
                 total[: len(x)] += part
             if learn:
-                chances /= sums[:, None]
-                chances[np.arange(len(targets)), targets] -= 1
                 step += 1
-                slope = self._slope(past, np.split(hidden, ends[:-1]), np.split(chances, ends[:-1])) / max(len(targets), 500)
+                slope = self._slope(past, np.split(hidden, ends[:-1]), np.split(errors, ends[:-1])) / max(len(targets), 500)
                 mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
                 self.values -= learn * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
         out = np.zeros(len(lengths))

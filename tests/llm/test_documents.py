@@ -14,7 +14,7 @@ from corpusprep.llm.divergence import judge_documents
 from corpusprep.llm.line_quality import LineField, good_documents, score_documents, train_line_field
 from corpusprep.llm.mixing import mix_sources, poisson_steps
 from corpusprep.llm.ngram_join import ngram_components, one_of_each_group
-from corpusprep.llm.recurrent_lm import score_likelihood
+from corpusprep.llm.recurrent_lm import build_vocabulary, count_words, score_likelihood
 from corpusprep.llm.sharding import shard_documents
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words string"
@@ -200,6 +200,13 @@ def test_likelihood(docs):
         assert r["score"] < 0
 
 
+def test_frequent_words_have_classes_of_their_own(spark):
+    text = " ".join(f"w{k}" for k in range(200) for _ in range(300 - k))
+    words = build_vocabulary(count_words(spark.createDataFrame([(text,)], "text string")))
+    top = words.classes[np.argsort(-words.counts)][:39]
+    assert len(set(top)) == 39 and not set(top) & set(words.classes[np.argsort(-words.counts)][39:])
+
+
 def test_shards(docs):
     rows = shard_documents(docs, 4).collect()
     assert len(rows) == len(ROWS)
