@@ -1,9 +1,9 @@
 """A training mix that meets target weights for its sources.
 
 Each document is repeated a Poisson-distributed number of times, whose mean is
-what its source needs to reach its share of the mix. The count comes from a hash
-of the document and a seed, so a rerun, or a task run again after the loss of an
-executor, makes the same mix.
+what its source needs to reach its share of the mix; documents of sources without a
+target stay as they are. The count comes from hashes of the document and a seed, so
+a rerun, or a task run again after the loss of an executor, makes the same mix.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def uniform_hash(seed: int, *columns: Column) -> Column:
 
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float], source: str, text: str,
-                     total_chars: int | None = None, max_rate: float = MAX_RATE) -> dict[str, float]:
+                     total_chars: int | None = None) -> dict[str, float]:
     """Mean repetitions of each source in ``weights`` that has text.
 
     Only the named sources are counted, so the driver gets at most one row for each.
@@ -46,32 +46,31 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float], source: str,
              .agg(F.sum(F.length(text))).collect() if r[1]} if weights else {}
     share = sum(weights[s] for s in sizes)
     total = sum(sizes.values()) if total_chars is None else total_chars
-    return {s: min(max_rate, total * weights[s] / share / n) if share else 0.0 for s, n in sizes.items()}
+    return {s: min(MAX_RATE, total * weights[s] / share / n) if share else 0.0 for s, n in sizes.items()}
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float], seed: int = 0, source: str = "source",
-                text: str = "text", total_chars: int | None = None, max_rate: float = MAX_RATE) -> DataFrame:
+                text: str = "text", total_chars: int | None = None) -> DataFrame:
     """Documents repeated so that each source gets its share of the characters, in random order.
 
-    ``weights`` maps sources to relative shares; a source that isn't named, a null
-    source and a named source without text get none. ``total_chars`` is the size of
-    the mix; by default that of the named sources together. Rates above
-    ``max_rate`` are cut to it.
+    ``weights`` maps sources to relative shares; one with weight 0 and a named source
+    without text get none. Documents of a source that isn't named, or is null, come
+    once each, besides the shares. ``total_chars`` is the size of the named sources'
+    part of the mix; by default what they have together.
 
     Returns rows with the columns of ``docs``, each as often as it was drawn. Rows
     that equal each other in all columns but maps are drawn alike. The order is that
     of a hash, within and across partitions. Null and empty texts of a named source
     are drawn at its rate.
     """
-    rates = repetition_rates(docs, weights, source, text, total_chars, max_rate)
-    if not rates:
-        return docs.limit(0)
-    steps = F.create_map(*[x for s, rate in rates.items() for x in (F.lit(s), F.array(*map(F.lit, poisson_steps(rate))))])
+    rates = dict.fromkeys(weights, 0.0) | repetition_rates(docs, weights, source, text, total_chars)
     row = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
-    key, copies = "__order", "__copy"
-    drawn = uniform_hash(seed, *row)
-    count = F.size(F.filter(steps[F.col(source)], lambda p: p <= drawn))
-    repeated = docs.where(F.col(source).isin(*rates)).select(
-        "*", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))).alias(copies))
+    key, copies, drawn = "__order", "__copy", "__drawn"
+    count = F.lit(1)
+    if rates:
+        steps = F.create_map(*[x for s, rate in rates.items() for x in (F.lit(s), F.array(*map(F.lit, poisson_steps(rate))))])
+        count = F.when(F.col(source).isin(*rates), F.size(F.filter(steps[F.col(source)], lambda p: p <= F.col(drawn)))).otherwise(1)
+    repeated = docs.withColumn(drawn, uniform_hash(seed, *row)).select(
+        "*", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))).alias(copies)).drop(drawn)
     ordered = repeated.withColumn(key, F.xxhash64(F.lit(seed + 1), F.col(copies), *row))
     return ordered.repartition(F.col(key)).sortWithinPartitions(key).drop(key, copies)

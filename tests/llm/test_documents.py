@@ -232,6 +232,16 @@ def test_mix_meets_weights(spark):
     assert math.isclose(poisson_steps(3.0)[2], math.exp(-3) * (1 + 3 + 4.5))
 
 
+def test_mix_keeps_documents_of_other_sources(spark):
+    rows = [(k, "x" * 50, ("src1", "unlisted", None)[k % 3]) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for mixed in (mix_sources(docs, {"src1": 1.0}), corpus_pipeline.mix(spark, docs, "")):
+        got = sorted(r["doc_id"] for r in mixed.where("source is null or source = 'unlisted'").collect())
+        assert got == [k for k in range(300) if k % 3]
+    assert mix_sources(docs, {}).count() == 300
+    assert mix_sources(docs, {"src1": 1.0, "unlisted": 0.0}).where("source = 'unlisted'").count() == 0
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     bench = spark.createDataFrame([], "item_id bigint, text string")
