@@ -14,8 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest mean number of repetitions: a source much smaller than its share would otherwise be repeated without limit.
-MAX_RATE = 16.0
+#: Largest mean of one draw. Higher rates are sums of several draws, which are Poisson-distributed too.
+MAX_DRAW = 16.0
 
 
 def poisson_steps(rate: float) -> list[float]:
@@ -46,7 +46,7 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float], source: str,
              .agg(F.sum(F.length(text))).collect() if r[1]} if weights else {}
     share = sum(weights[s] for s in sizes)
     total = sum(sizes.values()) if total_chars is None else total_chars
-    return {s: min(MAX_RATE, total * weights[s] / share / n) if share else 0.0 for s, n in sizes.items()}
+    return {s: total * weights[s] / share / n if share else 0.0 for s, n in sizes.items()}
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float], seed: int = 0, source: str = "source",
@@ -68,8 +68,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float], seed: int = 0, so
     key, copies, drawn = "__order", "__copy", "__drawn"
     count = F.lit(1)
     if rates:
-        steps = F.create_map(*[x for s, rate in rates.items() for x in (F.lit(s), F.array(*map(F.lit, poisson_steps(rate))))])
-        count = F.when(F.col(source).isin(*rates), F.size(F.filter(steps[F.col(source)], lambda p: p <= F.col(drawn)))).otherwise(1)
+        draws = {s: max(1, math.ceil(rate / MAX_DRAW)) for s, rate in rates.items()}
+        steps = F.create_map(*[x for s, n in draws.items() for x in (F.lit(s), F.array(*map(F.lit, poisson_steps(rates[s] / n))))])
+        more = F.create_map(*[F.lit(x) for s, n in draws.items() for x in (s, n - 1)])
+
+        def times(number: Column) -> Column:
+            return F.size(F.filter(steps[F.col(source)], lambda p: p <= number))
+
+        further = F.aggregate(F.sequence(F.lit(1), more[F.col(source)]), F.lit(0), lambda n, k: n + times(uniform_hash(seed, k, F.col(drawn))))
+        count = F.when(F.col(source).isin(*rates), times(F.col(drawn)) + F.when(more[F.col(source)] > 0, further).otherwise(0)).otherwise(1)
     repeated = docs.withColumn(drawn, uniform_hash(seed, *row)).select(
         "*", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))).alias(copies)).drop(drawn)
     ordered = repeated.withColumn(key, F.xxhash64(F.lit(seed + 1), F.col(copies), *row))

@@ -242,6 +242,15 @@ def test_mix_keeps_documents_of_other_sources(spark):
     assert mix_sources(docs, {"src1": 1.0, "unlisted": 0.0}).where("source = 'unlisted'").count() == 0
 
 
+def test_mix_repeats_a_small_source_up_to_its_share(spark):
+    rows = [(k, "x" * 50, "big" if k % 100 else "small") for k in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mix_sources(docs, {"big": 0.5, "small": 0.5})
+    times = [r["count"] for r in mixed.where("source = 'small'").groupBy("doc_id").count().collect()]
+    assert len(times) == 200 and abs(np.mean(times) - 50) < 2.5
+    assert 25 < np.var(times) < 75  # the variance of a Poisson distribution is its mean
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     bench = spark.createDataFrame([], "item_id bigint, text string")
