@@ -232,7 +232,9 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         .select(F.col("set_id").alias("src"), F.col("first").alias("dst"))
     families = connected_components(near).withColumnsRenamed({"node": "set_id", "label": "family"})
     tiles = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("tiles")).checkpoint()
-    reps = rows.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("rep"))
+    # A struct with a null id would be the least of all.
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    reps = rows.where("set_id is not null").groupBy("set_id").agg(F.min(order).alias("rep"))
     members = families.join(tiles, "family").join(reps, "set_id")
     found = connected_components(_links(members, docs, n, percent)).withColumnRenamed("node", "set_id")
     named = found.join(reps, "set_id")

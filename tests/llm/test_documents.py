@@ -85,6 +85,16 @@ def test_one_of_each_group(docs):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 5, 6, 7, 8, 11, 12]
 
 
+def test_rows_without_an_id_among_copies(spark):
+    """The group has the smallest id there is, whether the row without one is an exact or a near copy."""
+    alone = sentence(6, 80)
+    rows = [(None, BASE), (1, BASE), (4, BASE), (2, BASE + " tail"), (None, alone), (8, alone), (9, alone)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = [(r["doc_id"], r["component_id"]) for r in ngram_components(docs).collect()]
+    assert sorted(got, key=repr) == sorted([(k, 1 if k in (1, 2, 4) else 8) for k in (1, 2, 4, 8, 9)] + [(None, 1), (None, 8)], key=repr)
+    assert sorted(r["doc_id"] for r in one_of_each_group(docs).collect()) == [1, 8]
+
+
 def test_pipeline_drops_copies_with_a_few_changed_words(spark):
     """Two of 104 words differ: 82 % of the five-word shingles agree, but only 89 % of the three-word ones."""
     words = [f"w{k}" for k in range(104)]
