@@ -95,6 +95,13 @@ def test_clusters_are_components(spark):
     assert got == want
 
 
+def test_clusters_need_no_minhash_candidates(spark, monkeypatch):
+    monkeypatch.setattr(N, "candidate_pairs", lambda buckets: buckets.selectExpr("rep as rep_a", "rep as rep_b").limit(0))
+    rows = [(1, BASE), (2, BASE + " phi"), (3, BASE.upper()), (4, "one two three")]
+    got = N.near_duplicate_clusters(spark.createDataFrame(rows, "post_id bigint, clean string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2), (2, 1, 2)]
+
+
 def test_connected_components_chain(spark):
     edges = spark.createDataFrame([(5, 9), (9, 2), (2, 7), (11, 12)], "src bigint, dst bigint")
     got = {r.node: r.label for r in N.connected_components(edges).collect()}
