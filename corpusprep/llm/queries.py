@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from corpusprep.llm.boilerplate import drop_site_boilerplate, html_lines, url_host
 from corpusprep.llm.contamination import benchmark_passages
 from corpusprep.llm.divergence import judge_documents
+from corpusprep.llm.lexical_search import search_documents
 from corpusprep.llm.line_quality import MIN_SCORE, score_documents, train_line_field
+from corpusprep.llm.main_text import learn_weights, main_text
+from corpusprep.llm.manifest import prove_rows
 from corpusprep.llm.mixing import mix_sources
 from corpusprep.llm.ngram_join import ngram_components
 from corpusprep.llm.recurrent_lm import score_likelihood
@@ -101,3 +104,25 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold("doc_id", 7, 2)
     return score_likelihood(docs, docs.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proofs of all documents against the root of their manifest, with a copy in which some lengths were changed."""
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    changed = F.when(chosen, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    proven = prove_rows(table(spark, data_dir, "documents"), {"n_chars": changed})
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("path.digest", ""), 256).alias("proof_sha256"), "folded_root",
+        F.col("folded_root").eqNullSafe(F.col("root")).alias("verified"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents closest to each benchmark item by the words they share."""
+    return search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), 20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, data_dir, "pages")
+    found = pages.select("page_id", "url", main_text(F.col("html"), learn_weights(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
