@@ -20,15 +20,7 @@ from pyspark.sql import functions as F
 
 from corpusprep.functions.text import whitespace_normalize
 from corpusprep.plans.posts import distinct_posts
-
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def _maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+from corpusprep.session import broadcast_if_small
 
 
 def lexicon_lemmatize(posts: DataFrame, lexicon: DataFrame, text_col: str = "body") -> DataFrame:
@@ -42,7 +34,7 @@ def lexicon_lemmatize(posts: DataFrame, lexicon: DataFrame, text_col: str = "bod
         "post_id",
         F.posexplode_outer(F.when(F.col("t") != "", F.split("t", " "))).alias("pos", "word"),
     )
-    lex = _maybe_broadcast(lexicon.select(F.col("form").alias("word"), "lemma"))
+    lex = broadcast_if_small(lexicon.select(F.col("form").alias("word"), "lemma"))
     joined = words.join(lex, "word", "left").select(
         "post_id", "pos", F.coalesce("lemma", "word").alias("out")
     )

@@ -3,7 +3,10 @@ on small made-up posts with copies, near copies, chains and short posts."""
 
 import itertools
 
+import numpy as np
+
 from corpusprep.plans import neardup as N
+from corpusprep.plans.setjoin import connected_components
 
 BASE = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon"
 
@@ -102,7 +105,48 @@ def test_clusters_need_no_minhash_candidates(spark, monkeypatch):
     assert sorted(map(tuple, got)) == [(1, 1, 2), (2, 1, 2)]
 
 
+def _components(sets, percent):
+    """Smallest index of each set's group, from the overlaps of all pairs."""
+    vocabulary = {g: k for k, g in enumerate(set().union(*sets))}
+    incidence = np.zeros((len(sets), len(vocabulary)), np.float32)
+    for k, s in enumerate(sets):
+        incidence[k, [vocabulary[g] for g in s]] = 1
+    sizes, both = incidence.sum(1), incidence @ incidence.T
+    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    label = np.arange(len(sets))
+    while True:
+        new = np.where(linked, label, len(sets)).min(1)
+        if (new == label).all():
+            return label
+        label = new
+
+
+def test_clusters_of_a_large_family(spark):
+    """Near copies of one text that mostly differ too much from each other, copies of copies, and texts around them."""
+    rng = np.random.default_rng(3)
+
+    def changed(words, times):
+        words = list(words)
+        for k in rng.integers(0, len(words), times):
+            words[k] = f"n{rng.integers(0, 60)}"
+        return words
+
+    base = [f"w{k}" for k in range(90)]
+    family = [changed(base, int(rng.integers(1, 9))) for _ in range(1500)]
+    family += [changed(family[int(k)], 2) for k in rng.integers(0, 1500, 500)]
+    others = [[f"w{k}" for k in rng.integers(0, 90, int(rng.integers(3, 60)))] for _ in range(200)]
+    texts = [" ".join(t) for t in family + others + [base[:80], base[5:]]]
+    texts = list(dict.fromkeys(texts))
+    order = rng.permutation(len(texts))
+    rows = [(int(k), texts[i]) for k, i in enumerate(order)]
+    label = _components([_shingles(t) for _, t in rows], 80)
+    sizes = np.bincount(label)
+    want = {k: (int(label[k]), int(sizes[label[k]])) for k, _ in rows if sizes[label[k]] > 1}
+    got = N.near_duplicate_clusters(spark.createDataFrame(rows, "post_id bigint, clean string").repartition(5)).collect()
+    assert {r.post_id: (r.cluster_id, r.size) for r in got} == want
+
+
 def test_connected_components_chain(spark):
     edges = spark.createDataFrame([(5, 9), (9, 2), (2, 7), (11, 12)], "src bigint, dst bigint")
-    got = {r.node: r.label for r in N.connected_components(edges).collect()}
+    got = {r.node: r.label for r in connected_components(edges).collect()}
     assert got == {5: 2, 9: 2, 2: 2, 7: 2, 11: 11, 12: 11}
