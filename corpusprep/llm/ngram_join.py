@@ -1,17 +1,18 @@
 """Documents whose sets of word n-grams nearly agree, joined by a blocked sparse product.
 
 The number of n-grams that two documents share is an entry of the product of the
-document by n-gram incidence matrix with its transpose. It is never computed whole:
+document by n-gram incidence matrix with its transpose. Only few entries are computed:
 
 * Rows with the same n-grams are one row.
-* The columns are cut into blocks, more than the number of n-grams in which two linked
-  rows of such sizes can differ. So linked rows agree in a whole block, and only rows
-  that share the fingerprint of a block can be linked. They form families.
-* Each family's product is computed in tiles of bounded size. Overlaps add up column
-  block by column block, and pairs are discarded as soon as what is left can't lift
-  them to the bound that follows from their sizes.
-
-No link is lost, and what leaves a tile are the edges of a forest, not all its pairs.
+* Each row's columns are put in order, those that few rows have first. Rows that share none
+  of their first columns can't be linked, nor rows whose first common column comes too late
+  for their sizes.
+* What is left is multiplied row by row, in blocks of columns. Overlaps add up from block to
+  block, and a pair is discarded as soon as the rest can't lift it to the bound that
+  follows from the two sizes.
+
+No link is lost, and large families of near copies are not multiplied whole: see
+:mod:`corpusprep.plans.setjoin`.
 """
 
 from __future__ import annotations
@@ -24,16 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusprep.llm.textarrays import Runs, Texts, chunks, lists, mix64
-from corpusprep.plans.neardup import connected_components
-from corpusprep.session import shared_dir
+from corpusprep.plans.setjoin import linked_sets
+from corpusprep.session import broadcast_if_small, materialize
 
 #: Linked documents share this percentage of the n-grams that either has.
 PERCENT = 90
 #: Words in an n-gram.
 N = 3
-#: Column blocks beyond those needed, as a row may have nothing in some.
-SPARE = 2
-#: Rows of a family on each side of a tile, and columns that are multiplied at once.
+#: Frequencies are counted in one document in ``SAMPLE``, and kept for the most frequent n-grams.
+#: They decide only the order of columns, and so how much is multiplied.
+SAMPLE, FREQUENT = 20, 1_000_000
+#: Rows that are multiplied with one row in the same task, and columns that are multiplied at once.
 TILE_ROWS, TILE_COLUMNS = 256, 4096
 
 
@@ -58,156 +60,105 @@ def ngram_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.bincount(owners[new], minlength=len(texts))
 
 
-class Bands:
-    """Ranges of set sizes; linked sets lie in the same or in adjacent bands."""
-
-    def __init__(self, percent: int, largest: int):
-        self._percent = percent
-        first = [1]
-        while first[-1] <= largest:
-            last = first[-1] * 100**4 // percent**4
-            first.append(last + 1)
-        last = first[-1] * 100**4 // percent**4
-        self.first = np.array(first, np.int64)
-        self.last = np.append(self.first[1:] - 1, last)
-
-    def of(self, sizes: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.first, sizes, "right") - 1
-
-    def reach_next(self, sizes: np.ndarray) -> np.ndarray:
-        """Whether a set of the next band can be linked."""
-        return sizes * 100 >= self.first[self.of(sizes) + 1] * self._percent
-
-    def blocks(self, band: np.ndarray) -> np.ndarray:
-        """Column blocks of a band; 0 if only equal sets are linked there."""
-        differ = 2 * self.last[band] * (100 - self._percent) // (100 + self._percent)
-        return np.where(differ > 0, differ + 1 + SPARE, 0)
-
-
-def _fingerprints(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of the column blocks of all sets, and the set of each, ascending."""
-    bands = Bands(percent, int(sizes.max(initial=1)))
-    starts = np.cumsum(sizes) - sizes
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(hashes ^ np.uint64(0x5DEECE66D)))])
-    owners, out = [], []
-    band = bands.of(np.maximum(sizes, 1))
-    for which, chosen in ((band, sizes > 0), (band + 1, (sizes > 0) & bands.reach_next(np.maximum(sizes, 1)))):
-        blocks = np.where(chosen, bands.blocks(np.minimum(which, len(bands.first) - 1)), 0)
-        sets = np.flatnonzero(blocks)
-        if not len(sets):
-            continue
-        own = np.repeat(sets, sizes[sets])
-        at = np.arange(len(own)) + np.repeat(starts[sets] - (np.cumsum(sizes[sets]) - sizes[sets]), sizes[sets])
-        # The hashes ascend, so each block is a run of them.
-        block = ((hashes[at] >> np.uint64(32)) * blocks[own].astype(np.uint64)) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (block[1:] != block[:-1])]))
-        content = sums[at[np.append(first[1:], len(at)) - 1] + 1] - sums[at[first]]
-        keys, set_of = block[first], own[first]
-        # Sets with more empty blocks than spare ones may agree in empty blocks alone.
-        filled = np.bincount(set_of, minlength=len(sizes))
-        for k in np.flatnonzero((blocks > 0) & (blocks - filled > SPARE)):
-            empty = np.setdiff1d(np.arange(blocks[k], dtype=np.uint64), keys[set_of == k])
-            keys, content = np.append(keys, empty), np.append(content, np.zeros(len(empty), np.uint64))
-            set_of = np.append(set_of, np.full(len(empty), k))
-        out.append(mix64(content ^ mix64(keys + (which[set_of].astype(np.uint64) << np.uint64(40)) + np.uint64(1))))
-        owners.append(set_of)
-    if not out:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    owners, out = np.concatenate(owners), np.concatenate(out)
-    order = np.argsort(owners, kind="stable")
-    return out[order], owners[order]
+def _frequent(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent n-grams of a sample, ascending, and how often they occur there."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (c for b in batches for c in chunks(b, "text")):
+            hashes, times = np.unique(ngram_sets(batch.column("text"), n)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], ["hash", "times"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SAMPLE)) == 0)
+    found = sample.select("text").mapInArrow(read, "hash bigint, times bigint").groupBy("hash").agg(F.sum("times").alias("times")) \
+        .where("times > 1").orderBy(F.col("times").desc(), "hash").limit(FREQUENT).toArrow()
+    hashes = found.column("hash").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], found.column("times").to_numpy()[order]
+
+
+def _first_columns(hashes: np.ndarray, sizes: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first columns of each row that another row must share one of, and their rows."""
+    known, times = frequent
+    count = np.zeros(len(hashes), np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        count = np.where(known[at] == hashes, times[at], 0)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((count, owners))  # stable, so equal counts stay in the order of their hashes
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = place < (sizes + (-sizes * percent // 100) + 1)[owners]
+    return hashes[order][first], owners[first]
 
 
 def _rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, text_key, n_shingles, set_id and the blocks' fingerprints of each document."""
+    """doc_id, text_key, n_shingles, set_id and the first columns of each document."""
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, n))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (c for b in batches for c in chunks(b, "text")):
             hashes, sizes = ngram_sets(batch.column("text"), n)
             ends = np.cumsum(sizes)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(hashes))])
             ids = mix64(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
-            prints, owners = _fingerprints(hashes, sizes, percent)
+            columns, owners = _first_columns(hashes, sizes, frequent.value, percent)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text_key"), pa.array(sizes.astype(np.int64)), pa.array(ids, mask=sizes == 0),
-                lists(owners, pa.array(prints.view(np.int64)), len(sizes))],
-                names=["doc_id", "text_key", "n_shingles", "set_id", "prints"])
+                lists(owners, pa.array(columns.view(np.int64)), len(sizes))],
+                names=["doc_id", "text_key", "n_shingles", "set_id", "columns"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        read, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint, n_shingles bigint, set_id bigint, prints array<bigint>")
-
-
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which of the ``sets`` of hashes are linked, as a square matrix."""
-    sizes = np.array([len(s) for s in sets])
-    owners = np.repeat(np.arange(len(sets)), sizes)
-    columns = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    shared = np.bincount(columns) > 1  # other columns add nothing to an overlap
-    keep = shared[columns]
-    owners, columns = owners[keep], (np.cumsum(shared) - 1)[columns[keep]]
-    order = np.argsort(columns, kind="stable")
-    owners, columns = owners[order], columns[order]
-    need = -(-(sizes[:, None] + sizes) * percent // (100 + percent))
-    left = np.bincount(owners, minlength=len(sets))
-    overlap = np.zeros(need.shape, np.float32)
-    for start in range(0, int(shared.sum()), TILE_COLUMNS):
-        if not (alive := overlap + np.minimum(left[:, None], left) >= need).any():
+        read, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint, n_shingles bigint, set_id bigint, columns array<bigint>")
+
+
+def linked(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the sets of ``sizes``, one after another in ``hashes``, are linked to the set ``row``. All sets ascend."""
+    need = -(-(len(row) + sizes) * percent // (100 + percent))
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    overlap, left = np.zeros(len(sizes), np.int64), sizes.copy()
+    alive = np.minimum(len(row), sizes) >= need
+    for start in range(0, len(row), TILE_COLUMNS):
+        columns = row[start : start + TILE_COLUMNS]
+        after = row[start + TILE_COLUMNS] if start + TILE_COLUMNS < len(row) else None
+        now = np.ones(len(hashes), bool) if after is None else hashes < after
+        block, own = hashes[now & alive[owners]], owners[now & alive[owners]]
+        at = np.minimum(np.searchsorted(columns, block), len(columns) - 1)
+        overlap += np.bincount(own[columns[at] == block], minlength=len(sizes))
+        left -= np.bincount(owners[now], minlength=len(sizes))
+        hashes, owners = hashes[~now], owners[~now]
+        alive &= overlap + np.minimum(len(row) - start - len(columns), left) >= need
+        if not alive.any():
             break
-        a, b = np.searchsorted(columns, (start, start + TILE_COLUMNS))
-        block = np.zeros((len(sets), min(TILE_COLUMNS, int(shared.sum()) - start)), np.float32)
-        block[owners[a:b], columns[a:b] - start] = 1
-        live = np.flatnonzero(alive.any(1))
-        overlap[np.ix_(live, live)] += block[live] @ block[live].T
-        left = left - np.bincount(owners[a:b], minlength=len(sets))
     return overlap >= need
 
 
-def _forest(links: np.ndarray) -> np.ndarray:
-    """For each row, the first row of its component."""
-    labels = np.arange(len(links))
-    links = links | np.eye(len(links), dtype=bool)
-    while True:
-        new = np.where(links, labels, len(links)).min(1)
-        new = new[new]
-        if (new == labels).all():
-            return labels
-        labels = new
-
-
-def _links(members: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """src, dst: edges that connect the linked sets of every family. ``members`` has set_id, family,
-    tiles (of the family on each side), and the document that stands for the set."""
-    chosen = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
-    texts = members.join(chosen, F.col("id").eqNullSafe(F.col("rep.doc_id")) & (F.col("key") == F.col("rep.text_key")))
-    own = F.pmod(F.xxhash64("set_id"), F.col("tiles"))
-    tiled = texts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1))) \
-        .select("family", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "set_id", "text")
+def _multiply(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (src, dst) of sets that are linked."""
+    tiles = materialize(pairs.groupBy("dst").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("tiles")))
+    sided = pairs.join(tiles, "dst").select("dst", F.pmod(F.xxhash64("src"), "tiles").alias("tile"), F.col("src").alias("set_id")).unionByName(
+        tiles.select("dst", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)).alias("tile"), F.col("dst").alias("set_id")))
+    sided = materialize(sided)
+    # Texts are read again instead of kept: only those of sets in pairs are shuffled.
+    asked = materialize(sided.select("set_id").distinct().join(sets.select("set_id", "rep"), "set_id")
+                        .select("set_id", F.col("rep.doc_id").alias("id"), F.col("rep.text_key").alias("key")))
+    texts = docs.join(broadcast_if_small(asked), (F.xxhash64("text") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))).select("set_id", "text")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sets = None, [], []
-
-        def close() -> pa.RecordBatch:
-            root = _forest(linked(sets, percent)) if len(sets) > 1 else np.zeros(len(sets), int)
-            ends = np.array(ids, np.int64)
-            other = np.flatnonzero(ends[root] != ends)
-            return pa.RecordBatch.from_arrays([pa.array(ends[other]), pa.array(ends[root][other])], ["src", "dst"])
-
+        key, row = None, np.zeros(0, np.uint64)
         for batch in (c for b in batches for c in chunks(b, "text")):
             hashes, sizes = ngram_sets(batch.column("text"), n)
-            tiles = zip(*(batch.column(c).to_pylist() for c in ("family", "a", "b")), strict=True)
-            parts = np.split(hashes, np.cumsum(sizes)[:-1])
-            for tile, set_id, part in zip(tiles, batch.column("set_id").to_pylist(), parts, strict=True):
-                if tile != key:
-                    if len(ids) > 1:
-                        yield close()
-                    key, ids, sets = tile, [], []
-                if set_id not in ids[-1:]:
-                    ids.append(set_id)
-                    sets.append(part)
-        if len(ids) > 1:
-            yield close()
-
-    return tiled.repartition("family", "a", "b").sortWithinPartitions("family", "a", "b", "set_id") \
-        .mapInArrow(multiply, "src bigint, dst bigint")
+            ends = np.cumsum(sizes)
+            dst, tile, ids = (batch.column(c).to_numpy() for c in ("dst", "tile", "set_id"))
+            new = np.flatnonzero(np.concatenate([[True], (dst[1:] != dst[:-1]) | (tile[1:] != tile[:-1])]))
+            src, to = [], []
+            for a, b in zip(new, np.append(new[1:], len(dst)), strict=True):
+                if (dst[a], tile[a]) != key:  # the tile's own row comes first
+                    key, row = (dst[a], tile[a]), hashes[ends[a] - sizes[a] : ends[a]]
+                hit = linked(row, hashes[ends[a] - sizes[a] : ends[b - 1]], sizes[a:b], percent) & (ids[a:b] != dst[a])
+                src.append(ids[a:b][hit])
+                to.append(dst[a:b][hit])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(to))], ["src", "dst"])
+
+    return sided.join(texts, "set_id").repartition("dst", "tile").sortWithinPartitions("dst", "tile", F.col("set_id") != F.col("dst")) \
+        .select("dst", "tile", "set_id", "text").mapInArrow(multiply, "src bigint, dst bigint").distinct()
 
 
 def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = N, percent: int = PERCENT) -> DataFrame:
@@ -220,28 +171,24 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Returns for each row of ``docs``, repeated rows included: ``doc_id``, ``text_key`` (a
     hash of the text), ``n_shingles`` (distinct n-grams) and ``component_id``, the
     smallest ``doc_id`` of the group; for a document without a link that is its own.
-    Null texts and texts without words have no n-grams and no links. Other columns are
-    left out.
+    Null texts and texts without words have no n-grams and no links. Texts of any length
+    are read whole. Other columns are left out.
     """
-    shared_dir(docs.sparkSession)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    rows = _rows(docs, n, percent).checkpoint()
-    prints = rows.select("set_id", F.explode("prints").alias("print"))
-    shared = prints.groupBy("print").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    near = prints.join(shared.select("print", "first"), "print").where("set_id <> first") \
-        .select(F.col("set_id").alias("src"), F.col("first").alias("dst"))
-    families = connected_components(near).withColumnsRenamed({"node": "set_id", "label": "family"})
-    tiles = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("tiles")).checkpoint()
+    rows = materialize(_rows(docs, n, percent))
     # A struct with a null id would be the least of all.
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    reps = rows.where("set_id is not null").groupBy("set_id").agg(F.min(order).alias("rep"))
-    members = families.join(tiles, "family").join(reps, "set_id")
-    found = connected_components(_links(members, docs, n, percent)).withColumnRenamed("node", "set_id")
-    named = found.join(reps, "set_id")
-    least = named.groupBy("label").agg(F.min("rep.doc_id").alias("least"))
-    # Kept apart from the join below, which can then split the rows of a frequent set.
-    groups = reps.join(named.join(least, "label").select("set_id", "least"), "set_id", "left") \
-        .select("set_id", F.coalesce("least", "rep.doc_id").alias("least")).checkpoint()
+    sets = materialize(rows.where("set_id is not null").groupBy("set_id").agg(
+        F.min(order).alias("rep"), F.any_value("n_shingles").alias("size"), F.any_value("columns").alias("columns")))
+    index = sets.select("set_id", "size", F.posexplode("columns").alias("place", "key"))
+    found = linked_sets(index, lambda pairs: _multiply(pairs, docs, sets, n, percent), percent).withColumnRenamed("node", "set_id")
+
+    reps = sets.select("set_id", "rep")
+    named = materialize(found.join(reps, "set_id"))
+    # Stored before the joins, which can then split the rows of a large group or a frequent set.
+    least = materialize(named.groupBy("label").agg(F.min("rep.doc_id").alias("least")))
+    groups = materialize(reps.join(named.join(least, "label").select("set_id", "least"), "set_id", "left")
+                         .select("set_id", F.coalesce("least", "rep.doc_id").alias("least")))
     return rows.join(groups, "set_id", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 

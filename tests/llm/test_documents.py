@@ -269,3 +269,29 @@ def test_empty_tables(spark):
                    judge_documents(docs), score_documents(docs, train_line_field(docs, labels)), score_likelihood(docs, docs),
                    shard_documents(docs), mix_sources(docs, {"a": 1.0})):
         assert result.count() == 0
+
+
+def test_large_family_of_near_copies(spark):
+    """2,000 different copies of one text, most of which differ too much from each other to be linked directly."""
+    rng = np.random.default_rng(8)
+    base = [f"w{k}" for k in range(150)]
+    texts = {}
+    while len(texts) < 2000:
+        words = list(base)
+        for k in rng.integers(0, len(words), int(rng.integers(1, 7))):
+            words[k] = f"n{rng.integers(0, 300)}"
+        texts[" ".join(words)] = None
+    for n, percent in ((3, 90), (5, 80)):
+        sets = [{tuple(w[k : k + n]) for k in range(len(w) - n + 1)} for w in map(str.split, texts)]
+        columns = {g: k for k, g in enumerate(set().union(*sets))}
+        incidence = np.zeros((len(sets), len(columns)), np.float32)
+        for k, s in enumerate(sets):
+            incidence[k, [columns[g] for g in s]] = 1
+        both, sizes = incidence @ incidence.T, incidence.sum(1)
+        links = 100 * both >= percent * (sizes[:, None] + sizes - both)
+        label = np.arange(len(sets))
+        while ((new := np.where(links, label, len(sets)).min(1)) != label).any():
+            label = new
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(7)
+        found = {r["doc_id"]: r["component_id"] for r in ngram_components(docs, n=n, percent=percent).collect()}
+        assert found == dict(enumerate(label.tolist()))
