@@ -6,6 +6,7 @@ import itertools
 import numpy as np
 
 from corpusprep.plans import neardup as N
+from corpusprep.plans import setjoin
 from corpusprep.plans.setjoin import connected_components
 
 BASE = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon"
@@ -150,3 +151,13 @@ def test_connected_components_chain(spark):
     edges = spark.createDataFrame([(5, 9), (9, 2), (2, 7), (11, 12)], "src bigint, dst bigint")
     got = {r.node: r.label for r in connected_components(edges).collect()}
     assert got == {5: 2, 9: 2, 2: 2, 7: 2, 11: 11, 12: 11}
+
+
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(setjoin, "_stars", lambda edges, larger, stars=setjoin._stars: rounds.append(larger) or stars(edges, larger))
+    nodes = [int(k) for k in np.random.default_rng(1).permutation(1000)]
+    edges = spark.createDataFrame(list(itertools.pairwise(nodes)) + [(5000, 5000), (6000, 6001), (6001, 6000)], "src bigint, dst bigint")
+    got = {r.node: r.label for r in setjoin.connected_components(edges).collect()}
+    assert got == {k: 0 for k in range(1000)} | {5000: 5000, 6000: 6000, 6001: 6000}
+    assert len(rounds) <= 30
