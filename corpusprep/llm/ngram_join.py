@@ -6,7 +6,7 @@ document by n-gram incidence matrix with its transpose. Only few entries are com
 * Rows with the same n-grams are one row.
 * Each row's columns are put in order, those that few rows have first. Rows that share none
   of their first columns can't be linked, nor rows whose first common column comes too late
-  for their sizes.
+  for their sizes, nor rows whose sketches differ in more bits than the rows may in columns.
 * What is left is multiplied row by row, in blocks of columns. Overlaps add up from block to
   block, and a pair is discarded as soon as the rest can't lift it to the bound that
   follows from the two sizes.
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusprep.llm.textarrays import Runs, Texts, chunks, lists, mix64
-from corpusprep.plans.setjoin import linked_sets
+from corpusprep.plans.setjoin import linked_sets, needed_overlap
 from corpusprep.session import broadcast_if_small, materialize
 
 #: Linked documents share this percentage of the n-grams that either has.
@@ -37,6 +37,8 @@ N = 3
 SAMPLE, FREQUENT = 20, 1_000_000
 #: Rows that are multiplied with one row in the same task, and columns that are multiplied at once.
 TILE_ROWS, TILE_COLUMNS = 256, 4096
+#: Integers of 64 bits in a row's sketch.
+SKETCH = 16
 
 
 def ngram_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,8 +91,19 @@ def _first_columns(hashes: np.ndarray, sizes: np.ndarray, frequent: tuple[np.nda
     return hashes[order][first], owners[first]
 
 
+def _sketches(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``SKETCH`` integers for each set, whose bits tell whether an even number of its elements falls on them.
+
+    Two sets differ in at least as many elements as their sketches differ in bits.
+    """
+    out = np.zeros(len(sizes) * SKETCH, np.uint64)
+    word = np.repeat(np.arange(len(sizes)) * SKETCH, sizes) + ((hashes >> np.uint64(6)) % np.uint64(SKETCH)).astype(np.int64)
+    np.bitwise_xor.at(out, word, np.uint64(1) << (hashes & np.uint64(63)))
+    return out
+
+
 def _rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, text_key, n_shingles, set_id and the first columns of each document."""
+    """doc_id, text_key, n_shingles, set_id, the first columns and the sketch of each document."""
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, n))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,11 +115,12 @@ def _rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
             columns, owners = _first_columns(hashes, sizes, frequent.value, percent)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("text_key"), pa.array(sizes.astype(np.int64)), pa.array(ids, mask=sizes == 0),
-                lists(owners, pa.array(columns.view(np.int64)), len(sizes))],
-                names=["doc_id", "text_key", "n_shingles", "set_id", "columns"])
+                lists(owners, pa.array(columns.view(np.int64)), len(sizes)),
+                pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH, pa.array(_sketches(hashes, sizes).view(np.int64)))],
+                names=["doc_id", "text_key", "n_shingles", "set_id", "columns", "sketch"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        read, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint, n_shingles bigint, set_id bigint, columns array<bigint>")
+        read, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint, n_shingles bigint, set_id bigint, columns array<bigint>, sketch array<bigint>")
 
 
 def linked(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -132,6 +146,11 @@ def linked(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int)
 
 def _multiply(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (src, dst) of sets that are linked."""
+    for end in ("src", "dst"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(end), F.struct("size", "sketch").alias(f"{end}_set")), end)
+    sizes = F.col("src_set.size"), F.col("dst_set.size")
+    differ = F.aggregate(F.zip_with("src_set.sketch", "dst_set.sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, m: n + m)
+    pairs = materialize(pairs.where(differ <= sizes[0] + sizes[1] - 2 * needed_overlap(*sizes, percent)).select("src", "dst"))
     tiles = materialize(pairs.groupBy("dst").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("tiles")))
     sided = pairs.join(tiles, "dst").select("dst", F.pmod(F.xxhash64("src"), "tiles").alias("tile"), F.col("src").alias("set_id")).unionByName(
         tiles.select("dst", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)).alias("tile"), F.col("dst").alias("set_id")))
@@ -179,7 +198,8 @@ def ngram_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     # A struct with a null id would be the least of all.
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     sets = materialize(rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min(order).alias("rep"), F.any_value("n_shingles").alias("size"), F.any_value("columns").alias("columns")))
+        F.min(order).alias("rep"), F.any_value("n_shingles").alias("size"), F.any_value("columns").alias("columns"),
+        F.any_value("sketch").alias("sketch")))
     index = sets.select("set_id", "size", F.posexplode("columns").alias("place", "key"))
     found = linked_sets(index, lambda pairs: _multiply(pairs, docs, sets, n, percent), percent).withColumnRenamed("node", "set_id")
 
