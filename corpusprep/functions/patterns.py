@@ -51,6 +51,14 @@ TOKEN = (
     f"|[^{WS}]"
 )
 
+# The same for lemmas from a lexicon: clitics go first and make no tokens.
+DROPPED_CLITIC = r"(?i:n['’]t|['’](?:s|re|ve|ll|d|m))(?![\p{L}\p{N}_])"
+LEXICON_TOKEN = (
+    f"{URL}"
+    r"|\p{Nd}+(?:[.,]\p{Nd}+)+|[\p{L}\p{M}\p{N}_]+"
+    f"|[^{WS}]"
+)
+
 # Only letters, for "content word" filters.
 LETTERS_ONLY = r"^\p{L}+$"
 

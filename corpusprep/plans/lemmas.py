@@ -15,12 +15,16 @@ and then the most support.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusprep.functions import patterns as P
+from corpusprep.functions.stopwords import default_stopwords
 from corpusprep.functions.text import whitespace_normalize
 from corpusprep.plans.posts import distinct_posts
-from corpusprep.session import broadcast_if_small
+from corpusprep.session import broadcast_if_small, materialize
 
 
 def lexicon_lemmatize(posts: DataFrame, lexicon: DataFrame, text_col: str = "body") -> DataFrame:
@@ -47,6 +51,50 @@ def lexicon_lemmatize(posts: DataFrame, lexicon: DataFrame, text_col: str = "bod
     )
 
 
+# English endings, and what is put back in their place, in the order in which they are tried.
+ENDINGS = (("s", ""), ("es", ""), ("ies", "y"), ("ed", "e"), ("ed", ""), ("ing", "e"), ("ing", ""),
+           ("er", "e"), ("er", ""), ("est", "e"), ("est", ""))
+
+
+def lexicon_tokens(text: Column, stopwords: Iterable[str] | None = None) -> Column:
+    """English tokens of ``text`` without clitics and stop words; NULL for NULL."""
+    stop = sorted(set(default_stopwords()["english"] if stopwords is None else stopwords))
+    tokens = F.regexp_extract_all(F.regexp_replace(text, F.lit(P.DROPPED_CLITIC), F.lit(" ")), F.lit(P.LEXICON_TOKEN), F.lit(0))
+    return F.filter(tokens, lambda t: ~F.lower(t).isin(stop))
+
+
+def word_lemmas(words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """word, lemma for those of the lower-case ``words`` (column word) that ``lexicon`` (form, lemma) changes.
+
+    A form of the lexicon has its lemma. Any other word is changed by the first of ``ENDINGS``
+    that makes it a lemma of the lexicon, unless it is one already. So no word loses an ending
+    that only looks like one.
+    """
+    words = words.select("word").where("word is not null").distinct()
+    forms = lexicon.select(F.col("form").alias("word"), "lemma").dropDuplicates(["word"])
+    lemmas = lexicon.select(F.col("lemma").alias("word")).distinct()
+    unknown = words.join(forms, "word", "left_anti").join(lemmas, "word", "left_anti")
+    stems = F.array(*[F.when(F.endswith("word", F.lit(end)), F.concat(F.expr(f"left(word, length(word) - {len(end)})"), F.lit(back)))
+                      for end, back in ENDINGS])
+    tried = unknown.select(F.col("word").alias("form"), F.posexplode(stems).alias("turn", "word")).where("word <> ''")
+    ruled = tried.join(lemmas, "word").groupBy("form").agg(F.min_by("word", "turn").alias("lemma")).withColumnRenamed("form", "word")
+    return words.join(forms, "word").unionByName(ruled).where("lemma <> word")
+
+
+def lemmatize_tokens(rows: DataFrame, tokens: str, lexicon: DataFrame) -> DataFrame:
+    """``rows`` with each of their ``tokens`` replaced by its lemma; repeated rows stay.
+
+    Each distinct token is looked up once. The tokens that change are few, as they come from the lexicon.
+    """
+    rows = materialize(rows).withColumn("_row", F.monotonically_increasing_id())
+    each = rows.select("_row", F.posexplode(tokens).alias("pos", "token")).withColumn("word", F.lower("token"))
+    changed = materialize(word_lemmas(each, lexicon))
+    found = each.join(broadcast_if_small(changed), "word", "left") \
+        .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("pos", F.coalesce("lemma", "token").alias("lemma"))))["lemma"].alias("_lemmas"))
+    kept = [F.coalesce("_lemmas", F.col(tokens)).alias(tokens) if c == tokens else F.col(f"`{c}`") for c in rows.columns if c != "_row"]
+    return rows.join(found, "_row", "left").select(*kept)
+
+
 def _common_prefix_length(a: Column, b: Column) -> Column:
     n = F.least(F.char_length(a), F.char_length(b))
     steps = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))

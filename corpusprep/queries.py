@@ -21,6 +21,7 @@ from corpusprep.functions.stopwords import default_stopwords
 from corpusprep.plans import configs as C
 from corpusprep.plans import entities as E
 from corpusprep.plans import ingest as I
+from corpusprep.plans import lemmas as L
 from corpusprep.plans import posts as PO
 from corpusprep.plans import words as W
 from corpusprep.plans.config import CleaningConfig, load_config
@@ -204,15 +205,19 @@ def tokenize(spark, data_dir):
     return out.select("post_id", F.posexplode("tokens").alias("pos", "token"))
 
 
+def _body_lemmas(spark, data_dir):
+    posts = _posts_per_row(spark, data_dir).select("post_id", L.lexicon_tokens(F.col("body")).alias("lemmas"))
+    return L.lemmatize_tokens(posts, "lemmas", read_table(spark, data_dir, "lemma_lexicon"))
+
+
 def tokenize_lemmas(spark, data_dir):
-    """post_id, pos, lemma: approximate lemmas of each post body's tokens."""
-    posts = _posts_per_row(spark, data_dir).select("post_id", "body")
-    out = ops.tokenize_lemmas(posts, "body", "lemmas")
-    return out.select("post_id", F.posexplode("lemmas").alias("pos", "lemma"))
+    """post_id, pos, lemma: lemmas of each post body's tokens, by the user's lexicon."""
+    return _body_lemmas(spark, data_dir).select("post_id", F.posexplode("lemmas").alias("pos", "lemma"))
 
 
 def lemmatize(spark, data_dir):
-    return _body_op(spark, data_dir, ops.lemmatize)
+    """post_id, cleaned: the lemmas of each post body joined by single spaces."""
+    return _body_lemmas(spark, data_dir).select("post_id", F.array_join("lemmas", " ").alias("cleaned"))
 
 
 # --- cleaning jobs -------------------------------------------------------
@@ -235,10 +240,19 @@ FROM (SELECT DISTINCT post_id, author_id, lang, created_at, body FROM social_pos
 """
 
 
+# What is cleaned away before lemmas are looked up; punctuation and accents stay.
+LEMMA_CONFIG = CleaningConfig(remove_emojis=True, remove_urls=True, remove_mentions_and_hashtags=True, to_lower=True)
+
+
+def _clean_lemmas(spark, data_dir, cfg):
+    posts = PO.clean_posts(_posts(spark, data_dir), cfg)
+    tokens = posts.withColumn("clean", L.lexicon_tokens(F.col("clean")))
+    return L.lemmatize_tokens(tokens, "clean", read_table(spark, data_dir, "lemma_lexicon"))
+
+
 def clean_posts_lemmatized(spark, data_dir):
-    """clean_posts with the lemma stage on: the cleaned text as approximate
-    English lemmas of its non-stop tokens, joined by single spaces."""
-    return PO.clean_posts(_posts(spark, data_dir), FULL_CONFIG.with_flags("lemmatize"))
+    """Cleaned posts as the lemmas of their non-stop English tokens, joined by single spaces; NULL if none is left."""
+    return _clean_lemmas(spark, data_dir, LEMMA_CONFIG).withColumn("clean", F.nullif(F.array_join("clean", " "), F.lit("")))
 
 
 def clean_posts_daily_partitions(spark, data_dir, out_path: str | None = None):
@@ -261,10 +275,8 @@ CLEAN_POSTS_BY_LANGUAGE_SQL = S.social_posts_sql()
 
 
 def clean_corpus_tokens(spark, data_dir):
-    """post_id, pos, token of the cleaned posts' token lists (lemmatised)."""
-    cfg = FULL_CONFIG.with_flags("lemmatize")
-    out = PO.clean_posts_tokens(_posts(spark, data_dir), cfg)
-    return out.select("post_id", F.posexplode("tokens").alias("pos", "token"))
+    """post_id, pos, token: the cleaned posts as lists of lemmas."""
+    return _clean_lemmas(spark, data_dir, FULL_CONFIG).select("post_id", F.posexplode("clean").alias("pos", "token"))
 
 
 def clean_until_stable(spark, data_dir):
@@ -712,14 +724,10 @@ WHERE c.post_id IS NULL OR c.action <> 'delete'
 
 
 def lexicon_lemmatize(spark, data_dir):
-    from corpusprep.plans import lemmas as L
-
     return L.lexicon_lemmatize(_posts(spark, data_dir), read_table(spark, data_dir, "lemma_lexicon"))
 
 
 def lemma_rules_learned(spark, data_dir):
-    from corpusprep.plans import lemmas as L
-
     return L.lemma_rules_learned(_social(spark, data_dir), read_table(spark, data_dir, "lemma_lexicon"))
 
 
