@@ -16,10 +16,13 @@ import itertools
 import json
 import os
 import unicodedata
+from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusprep.functions import patterns as P
+
 from corpusprep.functions.patterns import literal_replacement
 
 _DATA = os.path.join(os.path.dirname(os.path.dirname(__file__)), "data", "emoji_sequences.txt")
@@ -176,8 +179,8 @@ def emoji_name(seq: Column) -> Column:
 
 
 @functools.lru_cache(maxsize=1)
-def _names_json() -> str:
-    """JSON object: emoji sequence -> name, for every sequence whose code points
+def _names() -> dict[str, str]:
+    """Emoji sequence -> name, for every sequence whose code points
     all have a name in this Python's Unicode tables (the same names ICU gives).
     Sequences with newer code points are named through ICU at run time."""
     names = {}
@@ -187,21 +190,39 @@ def _names_json() -> str:
         except ValueError:
             continue
         names[seq] = "_".join(p.lower().replace(" ", "_").replace("-", "_") for p in parts)
-    return json.dumps(names, ensure_ascii=True, sort_keys=True)
+    return names
 
 
-def _name_map() -> Column:
+def _name_map(own: Mapping[str, str]) -> Column:
     # One string literal parsed into a map; constant folding evaluates it once
     # per query, not per row.
-    return F.from_json(F.lit(_names_json()), "map<string,string>")
+    return F.from_json(F.lit(json.dumps(_names() | dict(own), ensure_ascii=True, sort_keys=True)), "map<string,string>")
+
+
+def emoji_names(table: DataFrame) -> dict[str, str]:
+    """Names for emoji sequences from a user's ``table`` (emoji, name).
+
+    U+FE0F makes no difference. White space, commas and colons go at both ends of a name and become
+    ``_`` inside it. Of several names the first in code point order counts. Only rows that name a
+    known emoji are read by the driver, at most one for each.
+    """
+    sequences: dict[str, list[str]] = {}
+    for seq in emoji_sequences():
+        sequences.setdefault(seq.replace(chr(VS16), ""), []).append(seq)
+    known = table.sparkSession.createDataFrame([(s,) for s in sequences], "emoji string")
+    gap = f"[{P.WS},:]+"
+    name = F.regexp_replace(F.regexp_replace("name", F.lit(f"^{gap}|{gap}$"), F.lit("")), F.lit(gap), F.lit("_"))
+    named = table.select(F.replace("emoji", F.lit(chr(VS16)), F.lit("")).alias("emoji"), name.alias("name")).where("name <> ''")
+    rows = named.groupBy("emoji").agg(F.min("name").alias("name")).join(known, "emoji").collect()
+    return {seq: r["name"] for r in rows for seq in sequences[r["emoji"]]}
 
 
-def emoji_describe(col: Column) -> Column:
-    """Replace each emoji sequence by ``:name:`` (see :func:`emoji_name`)."""
+def emoji_describe(col: Column, own: Mapping[str, str] | None = None) -> Column:
+    """Replace each emoji sequence by ``:name:``, from ``own`` names if it is there (see :func:`emoji_name`)."""
     pattern = F.lit(emoji_pattern())
     pieces = F.split(col, emoji_pattern(), -1)
     found = F.regexp_extract_all(col, pattern, F.lit(0))
-    names = _name_map()
+    names = _name_map(own or {})
     described = F.transform(
         found,
         lambda e: F.concat(F.lit(":"), F.coalesce(F.try_element_at(names, e), emoji_name(e)), F.lit(":")),

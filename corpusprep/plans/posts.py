@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from corpusprep.functions.stopwords import default_stopwords
 from corpusprep.plans.config import CleaningConfig, RejectedConfigError
 from corpusprep.plans.pipeline import SOCIAL_CONFIG, clean_text, clean_tokens, stop_language, stages
+from corpusprep.session import materialize
 from corpusprep.sources.tables import require_string
 
 
@@ -92,6 +93,24 @@ def social_posts_clean(
     return out.select("post_id", "lang", "language", "clean", *extra)
 
 
+def clean_with_user_lists(posts: DataFrame, stop_words: DataFrame, cfg: CleaningConfig, default: str = "en") -> DataFrame:
+    """post_id, language, clean: posts without the stop words that users list for their language.
+
+    ``stop_words`` has a language code and a word in each row; codes are compared in lower case up
+    to the first ``-``. A post whose language has no list uses that of ``default``. A word is
+    dropped if it equals an entry as typed. ``cfg`` is the cleaning before that.
+    """
+    def code(column: str) -> Column:
+        return F.substring_index(F.lower(column), "-", 1)
+
+    lists = materialize(stop_words.where("word is not null").groupBy(code("language").alias("language")).agg(F.collect_set("word").alias("stop")))
+    known = lists.select(F.col("language").alias("code"), F.lit(True).alias("listed"))
+    cleaned = distinct_posts(posts, "lang", "body").select("post_id", code("lang").alias("code"), clean_text(F.col("body"), cfg).alias("clean"))
+    chosen = cleaned.join(known, "code", "left").withColumn("language", F.when(F.col("listed"), F.col("code")).otherwise(default))
+    words = F.filter(F.split("clean", " "), lambda w: ~F.coalesce(F.array_contains("stop", w), F.lit(False)))
+    return chosen.join(lists, "language", "left").select("post_id", "language", F.nullif(F.array_join(words, " "), F.lit("")).alias("clean"))
+
+
 def post_words(clean_df: DataFrame, *keep: str) -> DataFrame:
     """One row per word of ``clean``: ``keep`` columns, pos (0-based), word.
 

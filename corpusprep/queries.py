@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from corpusprep import operators as ops
 from corpusprep.functions import patterns as P
 from corpusprep.functions import portable_sql as S
-from corpusprep.functions.emoji import emoji_pattern
+from corpusprep.functions.emoji import emoji_describe as emoji_describe_column
+from corpusprep.functions.emoji import emoji_names, emoji_pattern
 from corpusprep.functions.stopwords import default_stopwords
 from corpusprep.plans import configs as C
 from corpusprep.plans import entities as E
@@ -255,6 +256,21 @@ def clean_posts_lemmatized(spark, data_dir):
     return _clean_lemmas(spark, data_dir, LEMMA_CONFIG).withColumn("clean", F.nullif(F.array_join("clean", " "), F.lit("")))
 
 
+def clean_posts_custom_lists(spark, data_dir, out_path: str | None = None):
+    """Posts cleaned with the users' own stop-word lists, written to ``out_path`` or a new shared folder and read back."""
+    cfg = CleaningConfig(remove_emojis=True, remove_urls=True, remove_mentions_and_hashtags=True, remove_numbers=True, to_lower=True)
+    out_path = out_path or fresh_folder(spark, "custom_list_posts")
+    PO.clean_with_user_lists(_posts(spark, data_dir), read_table(spark, data_dir, "stop_words"), cfg).write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def emoji_describe_names(spark, data_dir):
+    """post_id, cleaned: each emoji of a post as ``:name:``, named by the users' table where it can."""
+    names = emoji_names(read_table(spark, data_dir, "emoji_names"))
+    posts = _posts_per_row(spark, data_dir)
+    return posts.select("post_id", emoji_describe_column(F.col("body"), names).alias("cleaned"))
+
+
 def clean_posts_daily_partitions(spark, data_dir, out_path: str | None = None):
     """Write the cleaned posts partitioned by creation day and read them back.
 

@@ -27,6 +27,8 @@ SCHEMAS: dict[str, str] = {
     ),
     "clean_configs": "config_id BIGINT, label STRING, config_json STRING",
     "lemma_lexicon": "form STRING, lemma STRING, pos STRING",
+    "stop_words": "entry_id BIGINT, language STRING, word STRING",
+    "emoji_names": "emoji STRING, name STRING",
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
