@@ -191,13 +191,13 @@ def load_config(text: str | None) -> CleaningConfig:
     return res.config()
 
 
-def load_config_file(path: str) -> CleaningConfig:
-    """Read a configuration file; a missing file falls back to the defaults."""
-    try:
-        with open(path, encoding="utf-8") as handle:
-            text = handle.read()
-    except FileNotFoundError:
-        log.warning("cleaning config %s not found; using defaults", path)
-        text = None
+def load_config_file(path: str | None) -> CleaningConfig:
+    """Read a configuration file; without a path or a readable file the defaults hold."""
+    text = None
+    if path is not None:
+        try:
+            with open(path, encoding="utf-8") as handle:
+                text = handle.read()
+        except (OSError, UnicodeDecodeError) as error:
+            log.warning("cleaning config %s can't be read, using defaults: %s", path, error)
     return load_config(text)
-

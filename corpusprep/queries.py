@@ -10,9 +10,12 @@ parameters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusprep import jobs
 from corpusprep import operators as ops
 from corpusprep.functions import patterns as P
 from corpusprep.functions import portable_sql as S
@@ -27,7 +30,10 @@ from corpusprep.plans import posts as PO
 from corpusprep.plans import words as W
 from corpusprep.plans.config import CleaningConfig, load_config
 from corpusprep.session import fresh_folder, materialize
-from corpusprep.sources.tables import read_table
+from corpusprep.sources.tables import read_table, table_path
+
+# Settings for social text, as a user would write them.
+SOCIAL_CLEANING = os.path.join(os.path.dirname(__file__), "data", "social_cleaning.json")
 
 # Extra stop words for social text used by the custom stop-word job.
 SOCIAL_EXTRA_STOPWORDS = ("rt", "via", "amp")
@@ -256,6 +262,13 @@ def clean_posts_lemmatized(spark, data_dir):
     return _clean_lemmas(spark, data_dir, LEMMA_CONFIG).withColumn("clean", F.nullif(F.array_join("clean", " "), F.lit("")))
 
 
+def clean_table(spark, data_dir, config_path: str = SOCIAL_CLEANING, out_path: str | None = None):
+    """All posts, repeated rows included, with their cleaned text added as a configuration file says."""
+    out_path = out_path or fresh_folder(spark, "clean_table")
+    jobs.clean_table(spark, table_path(data_dir, "social_posts"), out_path, "body", config_path, table_path(data_dir, "lemma_lexicon"))
+    return spark.read.parquet(out_path)
+
+
 def clean_posts_custom_lists(spark, data_dir, out_path: str | None = None):
     """Posts cleaned with the users' own stop-word lists, written to ``out_path`` or a new shared folder and read back."""
     cfg = CleaningConfig(remove_emojis=True, remove_urls=True, remove_mentions_and_hashtags=True, remove_numbers=True, to_lower=True)

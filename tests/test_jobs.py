@@ -6,13 +6,31 @@ from corpusprep.plans.config import RejectedConfigError
 from corpusprep.plans.words import vocabulary_build
 
 
-def test_clean_table_writes_by_config(spark, tmp_path):
-    source, target, config = (str(tmp_path / n) for n in ("in", "out", "c.json"))
-    spark.createDataFrame([(1, "See http://a.b NOW"), (1, "See http://a.b NOW"), (2, None)], "post_id bigint, body string").write.parquet(source)
+def test_clean_table_keeps_rows_and_columns(spark, tmp_path):
+    source, target = str(tmp_path / "in"), str(tmp_path / "out")
+    rows = [(1, "See http://a.b NOW", 5), (1, "See http://a.b NOW", 5), (2, None, None), (3, " ", 1)]
+    spark.createDataFrame(rows, "post_id bigint, body string, n int").write.parquet(source)
     (tmp_path / "c.json").write_text('{"remove_urls": true, "to_lower": true}')
-    clean_table(spark, source, target, config_path=config)
-    rows = {r["post_id"]: r["clean"] for r in spark.read.parquet(target).collect()}
-    assert set(rows) == {1, 2} and rows[2] is None and "http" not in rows[1]
+    clean_table(spark, source, target, config_path=str(tmp_path / "c.json"))
+    got = spark.read.parquet(target)
+    assert got.columns == ["post_id", "body", "n", "clean"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(*r, "see now" if r[0] == 1 else None) for r in rows], key=str)
+    clean_table(spark, source, str(tmp_path / "plain"), config_path=str(tmp_path / "missing.json"))
+    assert {r["clean"] for r in spark.read.parquet(str(tmp_path / "plain")).collect()} == {"See http://a.b NOW", None}
+    with pytest.raises(TypeError):
+        clean_table(spark, source, str(tmp_path / "none"), "n")
+    with pytest.raises(ValueError):
+        clean_table(spark, target, str(tmp_path / "none"))
+    assert not (tmp_path / "none").exists()
+
+
+def test_clean_table_with_lemmas(spark, tmp_path):
+    source, target, lexicon = (str(tmp_path / n) for n in ("in", "out", "lexicon"))
+    spark.createDataFrame([(1, "Dogs walked"), (1, "Dogs walked"), (2, "the")], "id int, body string").write.parquet(source)
+    spark.createDataFrame([("dog", "dog"), ("walk", "walk")], "form string, lemma string").write.parquet(lexicon)
+    (tmp_path / "c.json").write_text('{"lemmatize": true, "to_lower": true}')
+    clean_table(spark, source, target, config_path=str(tmp_path / "c.json"), lexicon_path=lexicon)
+    assert sorted(r["clean"] or "" for r in spark.read.parquet(target).collect()) == ["", "dog walk", "dog walk"]
 
 
 def test_rejected_config_writes_nothing(spark, tmp_path):
