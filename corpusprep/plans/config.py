@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -176,8 +177,12 @@ def resolve_config_text(text: str | None) -> Resolution:
 
 
 def to_json_text(value: Any) -> str:
-    """Compact JSON text of a resolved value, non-ASCII kept as is."""
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    """Compact JSON text of a resolved value, non-ASCII kept as is.
+
+    Half a surrogate pair has no UTF-8 form and stays escaped.
+    """
+    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def load_config(text: str | None) -> CleaningConfig:

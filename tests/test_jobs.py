@@ -3,6 +3,7 @@ import pytest
 from corpusprep.functions.stopwords import SUPPORTED_LANGUAGES, default_stopwords
 from corpusprep.jobs import clean_table
 from corpusprep.plans.config import RejectedConfigError
+from corpusprep.plans.configs import resolve_configs
 from corpusprep.plans.words import vocabulary_build
 
 
@@ -40,6 +41,12 @@ def test_rejected_config_writes_nothing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_half_a_surrogate_pair_in_a_configuration(spark):
+    text = '{"replace_urls": true, "url_replacement": "x\\ud83d\\u00e9"}'
+    rows = resolve_configs(spark.createDataFrame([(1, text)], "config_id bigint, config_json string")).collect()
+    assert {r["key"]: r["value"] for r in rows}["url_replacement"] == '"x\\ud83dé"'
+
+
 def test_stop_words_come_with_the_package():
     assert set(default_stopwords()) == set(SUPPORTED_LANGUAGES)
     assert all(default_stopwords().values())
