@@ -10,6 +10,7 @@ aggregations keyed by ``post_id`` reuse that partitioning.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,23 +148,28 @@ def clean_until_stable(
 
     Returns post_id, clean (last result) and passes: the number of passes after
     which one more changes nothing, 0 for a NULL body and NULL if the text is
-    still changing after ``max_passes``. All passes are one projection; each
-    pass is materialised as a column so the next one reads it instead of
-    re-expanding the whole expression tree.
+    still changing after ``max_passes``. Each round is stored and cleans only the
+    texts that the one before still changed, so a stable post is cleaned twice.
     """
     require_string(posts, text_col)
     cfg = _checked(cfg)
-    df = distinct_posts(posts, text_col).withColumnRenamed(text_col, "t0")
-    for i in range(1, max_passes + 2):
-        df = df.withColumn(f"t{i}", clean_text(F.col(f"t{i - 1}"), cfg, lists))
-    passes: Column = F.lit(None).cast("int")
-    for i in range(max_passes, 0, -1):
-        # stable after i passes: pass i+1 gives the same text (NULL-safe)
-        passes = F.when(F.col(f"t{i}").eqNullSafe(F.col(f"t{i + 1}")), F.lit(i)).otherwise(passes)
-    passes = F.when(F.col("t0").isNull(), F.lit(0)).otherwise(passes)
-    last = F.coalesce(*[F.when(passes == i, F.col(f"t{i}")) for i in range(1, max_passes + 1)],
-                      F.col(f"t{max_passes}"))
-    return df.select("post_id", last.alias("clean"), passes.alias("passes"))
+
+    def cleaned(column: str) -> Column:
+        return clean_text(F.col(column), cfg, lists)
+
+    stable = F.col("clean").eqNullSafe(F.col("next"))
+    active = distinct_posts(posts, text_col).select("post_id", F.col(text_col).isNull().alias("absent"), cleaned(text_col).alias("clean"))
+    done = []
+    for i in range(1, max_passes + 1):
+        active = materialize(active.withColumn("next", cleaned("clean")))
+        done.append(active.where(stable).select("post_id", "clean", F.when(F.col("absent"), 0).otherwise(i).alias("passes")))
+        changing = active.where(~stable)
+        if changing.isEmpty():
+            break
+        active = changing.select("post_id", "absent", F.col("next").alias("clean"))
+    else:
+        done.append(changing.select("post_id", "clean", F.lit(None).cast("int").alias("passes")))
+    return reduce(DataFrame.unionByName, done)
 
 
 def stage_effects(posts: DataFrame, lists: Mapping[str, Iterable[str]] | None = None) -> DataFrame:

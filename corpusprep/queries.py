@@ -27,6 +27,7 @@ from corpusprep.plans import entities as E
 from corpusprep.plans import ingest as I
 from corpusprep.plans import lemmas as L
 from corpusprep.plans import posts as PO
+from corpusprep.plans import snapshot, threads
 from corpusprep.plans import words as W
 from corpusprep.plans.config import CleaningConfig, load_config
 from corpusprep.session import fresh_folder, materialize
@@ -296,6 +297,22 @@ def clean_posts_daily_partitions(spark, data_dir, out_path: str | None = None):
     return daily.read_daily(spark, out_path)
 
 
+def corpus_snapshot(spark, data_dir, out_path: str | None = None):
+    """The current cleaned corpus from stored posts, deliveries, edits and deletions, kept as a snapshot at ``out_path``.
+
+    Without ``out_path`` a new folder under the shared checkpoint folder is used.
+    """
+    out_path = out_path or fresh_folder(spark, "corpus_snapshot")
+    feed, updates = read_table(spark, data_dir, "post_feed"), read_table(spark, data_dir, "post_updates", spread=False)
+    snapshot.update_snapshot(_posts(spark, data_dir), feed, updates, out_path)
+    return snapshot.read_snapshot(spark, out_path)
+
+
+def reply_thread_turns(spark, data_dir):
+    """Posts of reply threads as ordered turns, without links, mentions and hashtags."""
+    return threads.reply_thread_turns(_posts(spark, data_dir), CleaningConfig(remove_urls=True, remove_mentions_and_hashtags=True))
+
+
 def clean_posts_by_language(spark, data_dir):
     return _social(spark, data_dir)
 
