@@ -11,6 +11,7 @@ size.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +86,7 @@ class Passages:
         total = np.diff(words.word_offsets)[words.word_text]
         at = np.flatnonzero((words.words_left >= WINDOW) | (words.words_left == total))
         n = np.minimum(words.words_left[at], WINDOW)
-        self._words, self._longer = words, {}
+        self._words = words
         runs = Runs(words.hashes)(at, at + n)
         self.hashes, first, which = np.unique(runs, return_index=True, return_inverse=True)
         self.n = n[first]
@@ -108,11 +109,42 @@ class Passages:
         step = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
         return which, self._items[self._of[passages][which] + step]
 
-    def of_length(self, n: int) -> np.ndarray:
-        """Hashes of all runs of ``n`` words, ascending."""
-        if n not in self._longer:
-            self._longer[n] = np.unique(self._words.word_runs(n)[1])
-        return self._longer[n]
+    @cached_property
+    def _suffixes(self) -> np.ndarray:
+        """First words of all suffixes of the items, in the order of their words' hashes.
+
+        Each pass doubles the number of words that count, so long items take few passes.
+        """
+        words, known = self._words, 1
+        rank = np.unique(words.hashes, return_inverse=True)[1]
+        while known < words.words_left.max(initial=0):
+            follows = np.zeros(len(rank), np.int64)
+            at = np.flatnonzero(words.words_left > known)
+            follows[at] = rank[at + known] + 1
+            rank = np.unique(rank * (len(rank) + 1) + follows, return_inverse=True)[1]
+            known *= 2
+        return np.argsort(rank)
+
+    def longest(self, texts: Texts, at: np.ndarray) -> np.ndarray:
+        """For each word position of ``texts``, how many words from there on stand in one item, too."""
+        words, order = self._words, self._suffixes
+        here, there = Runs(texts.hashes), Runs(words.hashes)
+        left, last = texts.words_left[at], len(order) - 1
+        best, low, high = (np.full(len(at), n) for n in (0, 0, len(order)))
+        while (low < high).any():  # the longest match is next to where the position would stand among the suffixes
+            middle = np.minimum((low + high) // 2, last)
+            to = order[middle]
+            limit = words.words_left[to]
+            same, most = np.zeros(len(at), np.int64), np.minimum(left, limit)
+            while (same < most).any():
+                half = (same + most + 1) // 2
+                equal = here(at, at + half) == there(to, to + half)
+                same, most = np.where(equal, half, same), np.where(equal, most, half - 1)
+            best = np.maximum(best, same)
+            next_here = texts.hashes[np.minimum(at + same, len(texts.hashes) - 1)]
+            before = (same == limit) | ((same < left) & (words.hashes[np.minimum(to + same, last)] < next_here))
+            low, high = np.where((low < high) & before, middle + 1, low), np.where((low < high) & ~before, middle, high)
+        return best
 
 
 def _matches(texts: Texts, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
@@ -134,17 +166,9 @@ def _longest(texts: Texts, passages: Passages, at: np.ndarray, n: np.ndarray) ->
     """For each text, the length of its longest verbatim match in words."""
     longest = np.zeros(len(texts), np.int64)
     np.maximum.at(longest, texts.word_text[at], n)
-    runs, length = Runs(texts.hashes), WINDOW
     at = np.unique(at[n == WINDOW])
-    while len(at):
-        longest[texts.word_text[at]] = length
-        length += 1
-        at = at[texts.words_left[at] >= length]
-        known = passages.of_length(length)
-        if not len(known):
-            break
-        found = runs(at, at + length)
-        at = at[known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found]
+    if len(at):
+        np.maximum.at(longest, texts.word_text[at], passages.longest(texts, at))
     return longest
 
 
