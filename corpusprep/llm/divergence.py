@@ -26,15 +26,17 @@ REPEATED_RUN = 8
 #: Shorter documents have histograms too coarse to judge.
 MIN_CHARS_JUDGED = 200
 MIN_WORDS_JUDGED = 40
-#: Largest distances to the nearest language, between 0 and 1.
+#: Largest distances to a text's language, between 0 and 1.
 MAX_CLASS_DISTANCE = 0.18
 MAX_WORD_DISTANCE = 0.45
 #: Texts with a larger percentage of symbols don't count for a language's histograms.
 MAX_REFERENCE_SYMBOLS_PERCENT = 1
 #: Words that a language needs for histograms of its own.
 MIN_REFERENCE_WORDS = 2000
-#: Languages with this share of the documents, at most 100, are compared with all documents, others with their own.
-MIN_LANGUAGE_SHARE = 0.01
+#: Most frequent languages whose histograms every task holds; those of others travel with their documents.
+HELD_LANGUAGES = 100
+#: Texts whose histograms are held at once.
+ROWS_AT_ONCE = 1000
 
 SYMBOLS = byte_set(b"#*$%&|<>")
 
@@ -145,7 +147,7 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
         common = CommonWords()
         size = N_CLASSES + len(common.hashes) + 1
         sums: dict[str, np.ndarray] = {}
-        for batch in (c for b in batches for c in chunks(b, "text")):
+        for batch in (c for b in batches for c in chunks(b, "text", rows=ROWS_AT_ONCE)):
             texts = Texts(batch.column("text"))
             counts = base_counts(texts)
             good = ~base_failed(counts) & (100 * counts["n_symbols"] <= MAX_REFERENCE_SYMBOLS_PERCENT * counts["word_chars"])
@@ -192,9 +194,9 @@ def judge_documents(docs: DataFrame, references: DataFrame | None = None,
     ``word_chars`` (characters in words), ``n_symbols`` (of ``#*$%&|<>``),
     ``n_dup_lines`` (lines with a word that equal an earlier line),
     ``n_repeat_words`` (words in runs of eight that the text has twice or more),
-    ``base_failed``, ``class_distance`` and ``word_distance`` to the nearest of its own
-    and the large languages (null where the text is too short to judge, or its own
-    language has no reference; then they don't count) and ``kept``. Null and empty texts count as having no words, and fail. Other columns
+    ``base_failed``, ``class_distance`` and ``word_distance`` to its language (null where the
+    text is too short to judge, or its language has no reference; then they don't count)
+    and ``kept``. Null and empty texts count as having no words, and fail. Other columns
     are left out.
     """
     if references is None:
@@ -202,29 +204,29 @@ def judge_documents(docs: DataFrame, references: DataFrame | None = None,
     shared_dir(docs.sparkSession)
     references = references.checkpoint()
     size = N_CLASSES + len(CommonWords().hashes) + 1
-    large = F.col("docs") >= MIN_LANGUAGE_SHARE * (references.agg(F.sum("docs")).first()[0] or 0)
-    shared = {row["lang"]: _dense(row["bins"], size) for row in references.where(large).collect()}
-    small = references.where(~large).select("lang", "bins")
+    held = references.orderBy(F.desc("docs"), "lang").limit(HELD_LANGUAGES).collect()
+    shared = {row["lang"]: _dense(row["bins"], size) for row in held}
     schema = ("doc_id {}, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
               "base_failed boolean, class_distance double, word_distance double, kept boolean"
               ).format(docs.schema[doc_id].dataType.simpleString())
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = CommonWords()
-        for batch in (c for b in batches for c in chunks(b, "text")):
+        for batch in (c for b in batches for c in chunks(b, "text", rows=ROWS_AT_ONCE)):
             texts = Texts(batch.column("text"))
             counts = base_counts(texts)
             failed = base_failed(counts)
             classes = _class_histograms(texts)
             words = common.histograms(Texts(batch.column("text"), ALPHANUMERIC, fold=True))
-            near = [np.min([jensen_shannon(rows, ref[k]) for ref in shared.values()] or [np.ones(len(texts))], 0)
-                    for k, rows in enumerate((classes, words))]
+            near = [np.full(len(texts), np.nan) for _ in range(2)]
             langs = batch.column("lang").to_numpy(zero_copy_only=False)
-            for name in set(langs) - set(shared):
-                own = np.flatnonzero(langs == name) if name is not None else np.flatnonzero(batch.column("lang").is_null())
-                bins = batch.column("bins")[int(own[0])].as_py()
-                for k, rows in enumerate((classes, words)):
-                    near[k][own] = np.minimum(near[k][own], jensen_shannon(rows[own], _dense(dict(bins), size)[k])) if bins else np.nan
+            for name in set(langs) - {None}:
+                own = np.flatnonzero(langs == name)
+                bins = None if name in shared else batch.column("bins")[int(own[0])].as_py()
+                reference = _dense(dict(bins), size) if bins else shared.get(name)
+                if reference:
+                    for k, rows in enumerate((classes, words)):
+                        near[k][own] = jensen_shannon(rows[own], reference[k])
             near[0][classes.sum(1) < MIN_CHARS_JUDGED] = np.nan
             near[1][counts["n_words"] < MIN_WORDS_JUDGED] = np.nan
             kept = ~failed & ~(near[0] > MAX_CLASS_DISTANCE) & ~(near[1] > MAX_WORD_DISTANCE)
@@ -235,9 +237,9 @@ def judge_documents(docs: DataFrame, references: DataFrame | None = None,
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     no_bins = F.lit(None).cast(references.schema["bins"].dataType).alias("bins")
-    if small.isEmpty():
+    if len(held) < HELD_LANGUAGES:
         return rows.select("*", no_bins).mapInArrow(judge, schema)
-    # Only documents of small languages are joined, so the texts of the others aren't shuffled.
+    # Only documents of rarer languages are joined, so the texts of the others aren't shuffled.
     joined = F.col("lang").isNotNull() & ~F.col("lang").isin(*shared)
-    own = rows.where(joined).join(small, "lang", "left").select("doc_id", "text", "lang", "bins")
+    own = rows.where(joined).join(references.select("lang", "bins"), "lang", "left").select("doc_id", "text", "lang", "bins")
     return rows.where(~joined).select("*", no_bins).unionByName(own).mapInArrow(judge, schema)

@@ -157,14 +157,16 @@ class Texts:
         return at, Runs(self.hashes)(at, at + n)
 
 
-def chunks(batch: pa.RecordBatch, text: str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` that hold at most ``most`` bytes of text, or one row."""
+def chunks(batch: pa.RecordBatch, text: str, most: int = CHUNK_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` that hold at most ``most`` bytes of text, or one row, and at most ``rows`` rows."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(ends):
         done = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
+        if rows:
+            stop = min(stop, start + rows)
         yield batch.slice(start, stop - start)
         start = stop
 
