@@ -19,6 +19,8 @@ from corpusprep.llm.textarrays import ALPHANUMERIC, Texts, chunks
 
 #: Most labelled documents that the model is fitted on, drawn by a hash of their ids.
 MAX_TRAINING_DOCUMENTS = 6000
+#: Most lines of one document that the model is fitted on; of a longer one, those in the middle.
+MAX_TRAINING_LINES = 150
 TRAINING_STEPS = 150
 #: A document with a lower score is rejected.
 MIN_SCORE = 0.3
@@ -138,10 +140,12 @@ def _features(batch: pa.RecordBatch, common: CommonWords) -> tuple[np.ndarray, n
 
 
 def train_line_field(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                     label: str = "quality", max_documents: int = MAX_TRAINING_DOCUMENTS) -> LineField:
+                     label: str = "quality", max_documents: int = MAX_TRAINING_DOCUMENTS,
+                     max_lines: int = MAX_TRAINING_LINES) -> LineField:
     """Fit the field to labelled documents; a document's label holds for all its lines.
 
-    At most ``max_documents`` are used, the same ones in every run. Rows without id or
+    At most ``max_documents`` are used, the same ones in every run, and of each at most
+    ``max_lines`` consecutive lines, so that the driver's memory has a bound. Rows without id or
     label, and ids without a document, don't count; of several labels the lowest does.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("id")) \
@@ -152,7 +156,8 @@ def train_line_field(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
         common = CommonWords()
         for batch in (c for b in batches for c in chunks(b, "text")):
             features, _, lengths = _features(batch, common)
-            parts = np.split(features, np.cumsum(lengths)[:-1])
+            skipped = np.maximum(lengths - max_lines, 0) // 2
+            parts = [p[k : k + max_lines] for p, k in zip(np.split(features, np.cumsum(lengths)[:-1]), skipped, strict=True)]
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), batch.column("label"), pa.array([p.tobytes() for p in parts], pa.binary())],
                 names=["id", "label", "features"])
