@@ -30,7 +30,7 @@ HIDDEN = 24
 WINDOW = 16
 #: Words whose class probabilities are computed at once, so that they stay in the processor's cache.
 CACHED_ROWS = 1024
-#: Documents for the common first fit.
+#: Documents for the common first fit, with the lowest hashes of their texts.
 FIRST_DOCUMENTS = 3000
 END = np.uint64(0)
 
@@ -72,9 +72,16 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    """The known words and totals; at most ``KNOWN_WORDS`` rows reach the driver."""
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    totals = counts.groupBy("shape").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas().set_index("shape")
+    """The known words and totals; at most ``KNOWN_WORDS`` words reach the driver.
+
+    Words are taken by level of frequency, each about 1 % above the one below, as far as whole levels fit.
+    """
+    level = F.floor(F.log2("n") * 64).cast("int")
+    levels = counts.groupBy("shape", level.alias("level")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
+    so_far = levels.groupby("level")["words"].sum().sort_index(ascending=False).cumsum()
+    lowest = so_far.index[so_far <= KNOWN_WORDS].min() if len(so_far) else 0
+    top = counts.where(level >= F.lit(int(lowest))).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+    totals = levels.groupby("shape")[["n", "words"]].sum()
     hashes, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     rank = np.arange(len(top))
     band = np.minimum(np.log2((rank + 1) / OWN_CLASSES).clip(0) * BANDS / np.log2(KNOWN_WORDS / OWN_CLASSES), BANDS - 1).astype(int)
@@ -189,9 +196,12 @@ class GatedNetwork:
         return np.concatenate([inputs.ravel(), carry.ravel(), (every.T @ wrong).ravel(), wrong.sum(0)])
 
 
-def train_network(docs: DataFrame, words: Vocabulary) -> GatedNetwork:
-    """Fit to all documents in the column ``text``, task by task from a first fit to ``FIRST_DOCUMENTS`` of them."""
+def train_network(docs: DataFrame, words: Vocabulary, first_documents: int = FIRST_DOCUMENTS) -> GatedNetwork:
+    """Fit to all documents in the column ``text``, task by task from a first fit to ``first_documents`` of them."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
+    # Each task hands on as many rows as are asked for, so texts with far higher hashes are left out before.
+    place, ends = F.xxhash64("text"), int(words.counts[words.hashes == END].sum())
+    near = docs.where(place < int(2**65 * first_documents / ends) - 2**63) if ends > 2 * first_documents else docs
 
     def fit(start: np.ndarray | None, step: float):
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +219,7 @@ def train_network(docs: DataFrame, words: Vocabulary) -> GatedNetwork:
         return train
 
     start = None
-    for part, step in ((docs.orderBy(F.xxhash64("text")).limit(FIRST_DOCUMENTS).coalesce(1), 0.01), (docs, 0.002)):
+    for part, step in ((near.orderBy(place).limit(first_documents).coalesce(1), 0.01), (docs, 0.002)):
         sums = part.select("text").mapInArrow(fit(start, step), "at bigint, value double, weight double") \
             .groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).orderBy("at").toPandas()
         start = sums["value"].to_numpy() if len(sums) else start
