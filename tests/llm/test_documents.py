@@ -5,17 +5,19 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from corpusprep.functions.stopwords import default_stopwords
-from corpusprep.llm.contamination import benchmark_passages, without_benchmark_passages
+from corpusprep.llm.contamination import Passages, benchmark_passages, without_benchmark_passages
 from corpusprep.llm.divergence import judge_documents
 from corpusprep.llm.line_quality import LineField, good_documents, score_documents, train_line_field
 from corpusprep.llm.mixing import mix_sources, poisson_steps
 from corpusprep.llm.ngram_join import ngram_components, one_of_each_group
 from corpusprep.llm.recurrent_lm import build_vocabulary, count_words, score_likelihood
 from corpusprep.llm.sharding import shard_documents
+from corpusprep.llm.textarrays import ALPHANUMERIC, Texts, chunks
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words string"
 
@@ -111,7 +113,7 @@ def test_passages_match_brute_force(spark, docs):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     want = []
     for row in ROWS:
-        w, hit, found = split(row[1]), set(), set()
+        w, hit, found, longest = split(row[1]), set(), set(), 0
         for item, text in items:
             i = split(text)
             windows = {tuple(i[k : k + 10]) for k in range(max(1, len(i) - 9))} if i else set()
@@ -120,8 +122,13 @@ def test_passages_match_brute_force(spark, docs):
                     if tuple(w[k : k + n]) in windows:
                         hit.update(range(k, k + n))
                         found.add(str(item))
-        want.append((row[0], len(w), len(hit), sorted(found)))
-    got = [(r["doc_id"], r["n_words"], sum(s["end"] - s["start"] for s in r["spans"]), r["items"])
+                        for start in (j for j in range(len(i) - n + 1) if i[j : j + n] == w[k : k + n]):
+                            same = n
+                            while k + same < len(w) and start + same < len(i) and w[k + same] == i[start + same]:
+                                same += 1
+                            longest = max(longest, same)
+        want.append((row[0], len(w), len(hit), sorted(found), longest))
+    got = [(r["doc_id"], r["n_words"], sum(s["end"] - s["start"] for s in r["spans"]), r["items"], r["longest_match"])
            for r in benchmark_passages(docs, bench).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     clean = without_benchmark_passages(docs, bench)
@@ -129,6 +136,27 @@ def test_passages_match_brute_force(spark, docs):
     assert sorted(map(repr, (r["doc_id"] for r in clean.collect()))) == sorted(repr(w[0]) for w in want if not w[2])
 
 
+def test_longest_matches_of_texts_with_few_words():
+    """Three different words make many matches of many lengths, some of which end where a text does."""
+    rng = np.random.default_rng(3)
+    items, docs = ([" ".join(rng.choice(list("abc"), rng.integers(1, 90))) for _ in range(n)] for n in (30, 40))
+    passages, texts = Passages(list(map(str, range(30))), items), Texts(pa.array(docs), ALPHANUMERIC, fold=True)
+    at = np.arange(len(texts.hashes))
+    inside = lambda part: any(f" {part} " in f" {item} " for item in items)
+    want = []
+    for words in map(str.split, docs):
+        want += [max((n for n in range(1, len(words) - k + 1) if inside(" ".join(words[k : k + n]))), default=0) for k in range(len(words))]
+    assert passages.longest(texts, at).tolist() == want
+
+
+def test_long_copied_item_is_found_whole(spark):
+    text = sentence(9, 40_000)
+    bench = spark.createDataFrame([("long", text), ("again", text)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "before " + text + " after")], "doc_id bigint, text string")
+    row = benchmark_passages(docs, bench).first()
+    assert (row["longest_match"], row["items"]) == (40_000, ["again", "long"])
+
+
 def test_benchmark_in_several_blocks(spark, docs, monkeypatch):
     from corpusprep.llm import contamination
 
@@ -168,6 +196,13 @@ def test_small_languages_are_judged_by_their_own_words(spark):
     assert all(got[k]["word_distance"] is None for k in (4000, 4001)) and got[3000]["word_distance"] < 0.45
 
 
+def test_slices_have_bounded_bytes_and_rows():
+    batch = pa.record_batch({"text": ["abc"] * 10 + ["x" * 50, None, ""]})
+    parts = list(chunks(batch, "text", 12, rows=3))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+    assert [len(p) for p in parts] == [3, 3, 3, 1, 1, 2]
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     features, lengths = rng.normal(size=(9, 3)), np.array([1, 5, 3])
@@ -197,6 +232,24 @@ def test_line_quality_on_held_out_rows(spark):
     assert good_documents(docs, field).count() == 100
 
 
+def test_line_quality_learns_from_part_of_very_long_texts(spark):
+    rows = [(k, "\n".join(["plain words in a line", "%% $$ 11 %%"][k % 2] for _ in range(2000))) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(16)], "doc_id bigint, quality int")
+    field = train_line_field(docs, labels, max_lines=5)
+    assert [r["doc_id"] for r in good_documents(docs, field).orderBy("doc_id").collect()] == list(range(0, 20, 2))
+
+
+def test_known_words_are_whole_levels_of_frequency(spark, monkeypatch):
+    from corpusprep.llm import recurrent_lm
+
+    monkeypatch.setattr(recurrent_lm, "KNOWN_WORDS", 50)
+    text = " ".join(f"w{k}" for k in range(200) for _ in range(1 + (200 - k) // 4))
+    words = build_vocabulary(count_words(spark.createDataFrame([(text,)], "text string")))
+    assert 45 <= len(words.hashes) <= 50 and words.words == 201 and words.tokens == len(text.split()) + 1
+    assert words.counts.min() > 1 + (200 - 56) // 4
+
+
 def test_likelihood(docs):
     got = score_likelihood(docs, docs.where("doc_id <= 9")).collect()
     counts = collections.Counter(w for r in ROWS if r[0] and r[0] <= 9 for w in [*words_of(r[1]), None])
