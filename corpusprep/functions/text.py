@@ -34,6 +34,7 @@ __all__ = [
     "whitespace_normalize",
     "lowercase",
     "split_words",
+    "utc_day",
     "drop_stopwords",
     "stopword_filter",
 ]
@@ -160,3 +161,8 @@ def drop_stopwords(
 
         kept = F.filter(words, keep)
     return F.array_join(kept, " ")
+
+
+def utc_day(timestamp: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))

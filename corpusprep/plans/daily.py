@@ -14,6 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusprep.functions.text import utc_day
 from corpusprep.plans.config import CleaningConfig
 from corpusprep.plans.posts import clean_posts
 
@@ -23,17 +24,18 @@ def clean_posts_daily(posts: DataFrame, cfg: CleaningConfig,
                       text_col: str = "body") -> DataFrame:
     """post_id, day, clean: clean_posts with the UTC creation day."""
     cleaned = clean_posts(posts, cfg, lists, text_col)
-    return cleaned.select("post_id", F.to_date("created_at").alias("day"), "clean")
+    return cleaned.select("post_id", utc_day("created_at").alias("day"), "clean")
 
 
 def write_daily(cleaned: DataFrame, path: str) -> None:
     """Write ``cleaned`` (with a ``day`` column) under ``path/day=YYYY-MM-DD``,
     replacing only the days present in ``cleaned``.
 
-    Rows are shuffled by day first so each day folder gets few files.
+    Rows are shuffled by day first so each day folder gets few files; a day with
+    many rows is written by several tasks.
     """
     (
-        cleaned.repartition("day")
+        cleaned.hint("rebalance", F.col("day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

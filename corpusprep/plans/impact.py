@@ -104,7 +104,7 @@ def config_impact(
         aggs += [
             F.sum(F.when(c.isNull(), 1).otherwise(0)).alias(f"n{i}"),
             F.sum(F.char_length(c)).alias(f"l{i}"),
-            F.sum(F.size(F.split(c, " "))).alias(f"w{i}"),
+            F.sum(F.array_size(F.split(c, " "))).alias(f"w{i}"),
         ]
     totals = cleaned.agg(*aggs)
     rows = [

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from corpusprep.functions import patterns as P
 from corpusprep.functions.emoji import emoji_find_all
+from corpusprep.functions.text import utc_day
 from corpusprep.plans import ingest as I
 from corpusprep.plans import merge as M
 from corpusprep.plans.config import CleaningConfig
@@ -175,7 +176,7 @@ def partial_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     across day boundaries on far fewer rows.
     """
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    day = F.to_date("created_at")
+    day = utc_day("created_at")
     w = Window.partitionBy("author_id", "day").orderBy("created_at", "post_id")
     prev = F.lag("created_at").over(w)
     marked = events.withColumn("day", day).withColumn(
@@ -196,7 +197,7 @@ def author_session_stream(stream: DataFrame, log_path: str, checkpoint: str,
     cleaned = clean_by_language(posts, "body", "lang", lists)
     events = cleaned.select(
         "post_id", "author_id", "created_at",
-        F.coalesce(F.size(F.split("clean", " ")), F.lit(0)).alias("words"),
+        F.coalesce(F.array_size(F.split("clean", " ")), F.lit(0)).alias("words"),
     )
     _run_logged(events, partial_sessions, log_path, checkpoint)
 
