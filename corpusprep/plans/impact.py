@@ -2,11 +2,11 @@
 
 The configuration table is a small parameter table (it does not grow with the
 posts), so it is resolved once up front; configurations that resolve to the
-same settings are cleaned once. All configurations then run in one pass over
-the distinct posts: one projection holds one cleaned column per distinct
-configuration and one aggregation (with map-side partial sums) turns them into
-the counts, so the posts are scanned and shuffled once, not once per
-configuration.
+same settings are cleaned once. No cleaning stage looks across white space, so
+cleaning a post is the same as cleaning its pieces between white space. Each
+distinct piece is cleaned once under every configuration and counts as often
+as it occurs. Texts share most of their words, so that is far less work than
+cleaning every post under every configuration.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusprep.functions.stopwords import default_stopwords
+from corpusprep.functions.text import split_words
 from corpusprep.plans.config import CleaningConfig, resolve_config_text
 from corpusprep.plans.pipeline import stage_keys, stages
 from corpusprep.plans.posts import distinct_posts
+from corpusprep.session import materialize
 
 
 # Each configuration becomes columns of one projection, so this many are
@@ -46,14 +49,15 @@ def shared_prefix_clean(
     text_col: str,
     cfgs: list[CleaningConfig],
     lists: Mapping[str, Iterable[str]] | None = None,
+    keep: Iterable[str] = (),
 ) -> DataFrame:
-    """Columns c0, c1, ...: ``text_col`` cleaned under each of ``cfgs``.
+    """``keep`` and columns c0, c1, ...: ``text_col`` cleaned under each of ``cfgs``.
 
     Configurations that begin with the same stages share those stages' output:
     the distinct stage prefixes form a tree, and each tree node is computed
     once, as a column of the projection for its depth. Spark keeps the layers
     apart (it does not inline an expensive expression that is read more than
-    once), so a stage shared by fifty configurations runs once per post.
+    once), so a stage shared by fifty configurations runs once per text.
     """
     plans = [(stage_keys(cfg), [fn for _, fn in stages(cfg, lists)]) for cfg in cfgs]
     column_of: dict[tuple, str] = {(): text_col}
@@ -72,6 +76,7 @@ def shared_prefix_clean(
             break
         df = df.select("*", *new_cols)
     return df.select(
+        *keep,
         *[F.nullif(F.col(column_of[tuple(keys)]), F.lit("")).alias(f"c{i}")
           for i, (keys, _) in enumerate(plans)]
     )
@@ -84,37 +89,46 @@ def config_impact(
     text_col: str = "body",
 ) -> DataFrame:
     """config_id, posts, nulls, chars, words for every configuration in ``configs``."""
-    if len(configs) > GROUP_CONFIGS:
-        items = sorted(configs.items())
-        groups = [dict(items[k : k + GROUP_CONFIGS]) for k in range(0, len(items), GROUP_CONFIGS)]
-        return functools.reduce(DataFrame.unionByName, (config_impact(posts, g, lists, text_col) for g in groups))
-    distinct_cfgs: list[CleaningConfig] = []
-    index: dict[CleaningConfig, int] = {}
-    for cfg in configs.values():
-        if cfg not in index:
-            index[cfg] = len(distinct_cfgs)
-            distinct_cfgs.append(cfg)
-    base = distinct_posts(posts, text_col).where(
-        F.col(text_col).isNotNull() & (F.col(text_col) != "")
-    )
-    cleaned = shared_prefix_clean(base, text_col, distinct_cfgs, lists)
-    aggs = [F.count(F.lit(1)).alias("posts")]
-    for i in range(len(distinct_cfgs)):
-        c = F.col(f"c{i}")
-        aggs += [
-            F.sum(F.when(c.isNull(), 1).otherwise(0)).alias(f"n{i}"),
-            F.sum(F.char_length(c)).alias(f"l{i}"),
-            F.sum(F.array_size(F.split(c, " "))).alias(f"w{i}"),
-        ]
-    totals = cleaned.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(cid).cast("bigint").alias("config_id"),
-            F.col("posts").cast("bigint").alias("posts"),
-            F.coalesce(F.col(f"n{index[cfg]}"), F.lit(0)).cast("bigint").alias("nulls"),
-            F.coalesce(F.col(f"l{index[cfg]}"), F.lit(0)).cast("bigint").alias("chars"),
-            F.coalesce(F.col(f"w{index[cfg]}"), F.lit(0)).cast("bigint").alias("words"),
-        )
-        for cid, cfg in sorted(configs.items())
-    ]
-    return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    lists = default_stopwords() if lists is None else lists
+    texts = distinct_posts(posts, text_col).where(F.col(text_col) != "")
+    base = materialize(texts.select("post_id", split_words(F.col(text_col)).alias("pieces")))
+    pieces = materialize(base.select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count(F.lit(1)).alias("n")))
+    # Narrow rows, but much work for each: many more tasks than their bytes call for.
+    pieces = pieces.repartition(max(2 * posts.sparkSession.sparkContext.defaultParallelism, pieces.count() // 20_000))
+    stop = {w for cfg in configs.values() if cfg.remove_stopwords for w in (*lists.get(cfg.language, ()), *cfg.custom_stopwords)}
+
+    lemmas = any(cfg.lemmatize for cfg in configs.values())
+
+    def kept_by_all(piece: Column) -> Column:
+        return F.lit(not lemmas) & piece.rlike("^[a-z]+$") & ~piece.isin(sorted(stop))
+
+    marked = base.select("post_id", "pieces", F.exists("pieces", kept_by_all).alias("kept"))
+    # A post with such a word is never emptied; of the others, the pieces tell which configurations empty them.
+    total = materialize(marked.agg(F.count(F.lit(1)).alias("posts")))
+    doubtful = materialize(marked.where(~F.col("kept")).select("post_id", F.explode_outer(F.array_distinct("pieces")).alias("piece")))
+    items = sorted(configs.items())
+    groups = [dict(items[k : k + GROUP_CONFIGS]) for k in range(0, max(len(items), 1), GROUP_CONFIGS)]
+    return functools.reduce(DataFrame.unionByName, (_group_impact(total, pieces, doubtful, g, lists) for g in groups))
+
+
+def _group_impact(total: DataFrame, pieces: DataFrame, doubtful: DataFrame, configs: Mapping[int, CleaningConfig],
+                  lists: Mapping[str, Iterable[str]]) -> DataFrame:
+    distinct_cfgs = list(dict.fromkeys(configs.values()))
+    index = {cfg: i for i, cfg in enumerate(distinct_cfgs)}
+    cleaned = materialize(shared_prefix_clean(pieces, "piece", distinct_cfgs, lists, keep=("piece", "n")))
+    ids = range(len(distinct_cfgs))
+    # Joined by single spaces, the cleaned pieces of a post have one space less than words.
+    sums = cleaned.agg(*[F.sum(F.col("n") * (F.char_length(f"c{i}") + 1)).alias(f"l{i}") for i in ids],
+                       *[F.sum(F.col("n") * F.array_size(F.split(f"c{i}", " "))).alias(f"w{i}") for i in ids])
+    left = cleaned.select("piece", *[F.col(f"c{i}").isNotNull().alias(f"k{i}") for i in ids])
+    per_post = doubtful.join(left, "piece", "left").groupBy("post_id").agg(*[F.bool_or(f"k{i}").alias(f"k{i}") for i in ids])
+    nulls = per_post.agg(*[F.count_if(~F.coalesce(f"k{i}", F.lit(False))).alias(f"n{i}") for i in ids])
+
+    def row(cid: int, i: int) -> Column:
+        chars = F.coalesce(F.col(f"l{i}"), F.lit(0)) - (F.col("posts") - F.col(f"n{i}"))
+        values = {"config_id": F.lit(cid), "posts": F.col("posts"), "nulls": F.col(f"n{i}"), "chars": chars,
+                  "words": F.coalesce(F.col(f"w{i}"), F.lit(0))}
+        return F.struct(*[v.cast("bigint").alias(k) for k, v in values.items()])
+
+    rows = F.array(*[row(cid, index[cfg]) for cid, cfg in sorted(configs.items())])
+    return total.crossJoin(sums).crossJoin(nulls).select(F.explode(rows).alias("r")).select("r.*")
