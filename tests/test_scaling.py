@@ -35,3 +35,13 @@ def test_configurations_are_compared_on_distinct_pieces(spark, monkeypatch):
         kept = [c for c in clean if c is not None]
         assert got[key] == (len(clean), len(clean) - len(kept), sum(map(len, kept)), sum(len(c.split(" ")) for c in kept))
     assert cleaned == [len({p for t in texts if t for p in t.split()})]
+
+
+def test_emoji_are_named_in_one_pass(spark):
+    df = spark.createDataFrame([("1 #1️⃣\n😀😀x",)], "body string")
+    own = df.select(emoji_describe(F.col("body"), {"😀": "grin"}).alias("named"))
+    plain = df.select(emoji_describe(F.col("body")).alias("named"))
+    assert own.first()["named"] == "1 #:digit_one_combining_enclosing_keycap:\n:grin::grin:x"
+    assert plain.first()["named"] == "1 #:digit_one_combining_enclosing_keycap:\n:grinning_face::grinning_face:x"
+    # split() would compile the emoji pattern again for each text
+    assert all("split(" not in _plan(named) for named in (own, plain))
