@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from corpusprep.functions import patterns as P
 from corpusprep.functions.emoji import emoji_describe
 from corpusprep.plans import impact, neardup, words
 from corpusprep.plans.config import CleaningConfig
@@ -37,6 +38,12 @@ def test_configurations_are_compared_on_distinct_pieces(spark, monkeypatch):
     assert cleaned == [len({p for t in texts if t for p in t.split()})]
 
 
+def test_word_pairs_are_not_grouped_by_post(spark):
+    pairs = words.word_bigram_counts(_cleaned(spark, "a a a b", "a b", "b", None))
+    assert sorted(map(tuple, pairs.collect())) == [("a", "a", 2, 1), ("a", "b", 2, 2)]
+    assert "post_id" not in _plan(pairs).split("Scan")[0]
+
+
 def test_emoji_are_named_in_one_pass(spark):
     df = spark.createDataFrame([("1 #1️⃣\n😀😀x",)], "body string")
     own = df.select(emoji_describe(F.col("body"), {"😀": "grin"}).alias("named"))
