@@ -44,6 +44,12 @@ def test_word_pairs_are_not_grouped_by_post(spark):
     assert "post_id" not in _plan(pairs).split("Scan")[0]
 
 
+def test_words_are_not_grouped_by_post(spark):
+    counts = words.word_counts(_cleaned(spark, "b a b", "b", None))
+    assert sorted(map(tuple, counts.collect())) == [("english", "a", 1, 1), ("english", "b", 3, 2)]
+    assert "post_id" not in _plan(counts).split("Scan")[0]
+
+
 def test_emoji_are_named_in_one_pass(spark):
     df = spark.createDataFrame([("1 #1️⃣\n😀😀x",)], "body string")
     own = df.select(emoji_describe(F.col("body"), {"😀": "grin"}).alias("named"))
