@@ -58,3 +58,8 @@ def test_emoji_are_named_in_one_pass(spark):
     assert plain.first()["named"] == "1 #:digit_one_combining_enclosing_keycap:\n:grinning_face::grinning_face:x"
     # split() would compile the emoji pattern again for each text
     assert all("split(" not in _plan(named) for named in (own, plain))
+
+
+def test_quick_pattern_finds_the_same_special_characters(spark):
+    every = spark.createDataFrame([(chr(i),) for i in (*range(0x3100), *range(0x1f5f0, 0x1f650))], "c string")
+    assert every.where(F.col("c").rlike(P.SPECIAL) != F.col("c").rlike(P.SPECIAL_FAST)).isEmpty()
