@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from corpusprep.functions import patterns as P
 from corpusprep.functions.emoji import emoji_describe
+from corpusprep.functions.text import url_replace, whitespace_normalize
 from corpusprep.plans import impact, neardup, words
 from corpusprep.plans.config import CleaningConfig
 from corpusprep.plans.posts import clean_posts
@@ -63,3 +64,18 @@ def test_emoji_are_named_in_one_pass(spark):
 def test_quick_pattern_finds_the_same_special_characters(spark):
     every = spark.createDataFrame([(chr(i),) for i in (*range(0x3100), *range(0x1f5f0, 0x1f650))], "c string")
     assert every.where(F.col("c").rlike(P.SPECIAL) != F.col("c").rlike(P.SPECIAL_FAST)).isEmpty()
+
+
+def test_quick_patterns_replace_the_same_links_and_spaces(spark):
+    spaces = [a + b for a in (" ", "\t", " ", "  ", " \n", "\n ") for b in ("", "a", "-", "é", " ")]
+    links = ["http", "https:// x", "https://a<b", "www.", "www.é　www.x", "xhttp://www.a>", 'http://a"http://b', "www.\x1fa", "http://😀.example/é?q#1"]
+    texts = spark.createDataFrame([(s + a + t + a,) for s in spaces for a in links for t in spaces], "t string").union(
+        spark.createDataFrame([("http://" + "aé" * 200_000 + " x",), *[(f"a{chr(i)}b www.a{chr(i)}b",) for i in range(1, 0x3100)]], "t string"))
+    links_same = F.regexp_replace("t", F.lit(P.URL), F.lit("URL")) == url_replace(F.col("t"))
+    spaces_same = F.btrim(F.regexp_replace("t", F.lit(P.SPACES), F.lit(" ")), F.lit(" ")) == whitespace_normalize(F.col("t"))
+    assert texts.where(~links_same | ~spaces_same).isEmpty()
+
+
+def test_words_between_single_spaces_are_not_rewritten(spark):
+    row = spark.createDataFrame([("two words or 3",)], "t string").select(F.regexp_count("t", F.lit(P.SPACES_FAST)).alias("n"))
+    assert row.first()["n"] == 0
