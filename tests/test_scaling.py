@@ -79,3 +79,12 @@ def test_quick_patterns_replace_the_same_links_and_spaces(spark):
 def test_words_between_single_spaces_are_not_rewritten(spark):
     row = spark.createDataFrame([("two words or 3",)], "t string").select(F.regexp_count("t", F.lit(P.SPACES_FAST)).alias("n"))
     assert row.first()["n"] == 0
+
+
+def test_signatures_are_computed_once_and_buckets_joined_by_one_key(spark):
+    sets = spark.createDataFrame([(i, [1, 2, 3 + i // 2]) for i in range(6)], "rep bigint, hs array<bigint>").repartition(2)
+    buckets = neardup.band_keys(sets.join(sets.select("rep"), "rep"))
+    assert _plan(buckets).count("ArrowEvalPython") == 1
+    pairs = neardup.candidate_pairs(buckets)
+    assert {(0, 1), (2, 3), (4, 5)} <= {tuple(r) for r in pairs.collect()}
+    assert "band" not in _plan(pairs)
