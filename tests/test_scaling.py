@@ -81,6 +81,15 @@ def test_words_between_single_spaces_are_not_rewritten(spark):
     assert row.first()["n"] == 0
 
 
+def test_top_terms_are_counted_without_grouping_words_by_post(spark):
+    social = _cleaned(spark, "b a b c", "a", None, "c c")
+    terms = words._terms(social)
+    assert sorted(map(tuple, terms.collect())) == [(0, 4, "a", 1), (0, 4, "b", 2), (0, 4, "c", 1), (1, 1, "a", 1), (3, 2, "c", 2)]
+    assert "Exchange" not in _plan(terms)
+    best = [(r["post_id"], r["rank"], r["word"]) for r in words.tfidf_top_terms(social, 2).collect()]
+    assert sorted(best) == [(0, 1, "b"), (0, 2, "a"), (1, 1, "a"), (3, 1, "c")]
+
+
 def test_signatures_are_computed_once_and_buckets_joined_by_one_key(spark):
     sets = spark.createDataFrame([(i, [1, 2, 3 + i // 2]) for i in range(6)], "rep bigint, hs array<bigint>").repartition(2)
     buckets = neardup.band_keys(sets.join(sets.select("rep"), "rep"))
