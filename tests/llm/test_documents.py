@@ -3,6 +3,7 @@
 import collections
 import math
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from corpusprep.llm.divergence import judge_documents
 from corpusprep.llm.line_quality import LineField, good_documents, score_documents, train_line_field
 from corpusprep.llm.mixing import mix_sources, poisson_steps
 from corpusprep.llm.ngram_join import ngram_components, one_of_each_group
-from corpusprep.llm.recurrent_lm import build_vocabulary, count_words, score_likelihood
+from corpusprep.llm.recurrent_lm import N_CLASSES, GatedNetwork, _distinct, build_vocabulary, count_words, score_likelihood
 from corpusprep.llm.sharding import shard_documents
 from corpusprep.llm.textarrays import ALPHANUMERIC, Texts, chunks
 
@@ -250,6 +251,35 @@ def test_known_words_are_whole_levels_of_frequency(spark, monkeypatch):
     assert words.counts.min() > 1 + (200 - 56) // 4
 
 
+def peak_mb(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_likelihood_takes_little_memory_on_many_texts():
+    batch = pa.RecordBatch.from_pydict({"text": [sentence(k, 5000) for k in range(300)]})
+    assert batch.nbytes > 7e6 and peak_mb(lambda: _distinct(batch)) < 200
+    classes, lengths = np.random.default_rng(1).integers(0, N_CLASSES, 20 * 10_000), np.full(10_000, 20)
+    for step in (0.0, 0.01):
+        assert peak_mb(lambda step=step: GatedNetwork().run(classes, lengths, step)) < 120
+
+
+def test_network_is_the_same_however_many_texts_go_side_by_side(monkeypatch):
+    from corpusprep.llm import recurrent_lm
+
+    lengths = np.array([3, 40, 1, 17, 16, 33, 2])
+    classes = np.random.default_rng(2).integers(0, N_CLASSES, lengths.sum())
+    whole, parts = GatedNetwork(), GatedNetwork()
+    want = whole.run(classes, lengths, 0.01)
+    monkeypatch.setattr(recurrent_lm, "SIDE_BY_SIDE", 2)
+    assert parts.run(classes, lengths, 0.01) == pytest.approx(want, rel=1e-4)
+    assert parts.values == pytest.approx(whole.values, abs=1e-3)
+
+
 def test_likelihood(docs):
     got = score_likelihood(docs, docs.where("doc_id <= 9")).collect()
     counts = collections.Counter(w for r in ROWS if r[0] and r[0] <= 9 for w in [*words_of(r[1]), None])
