@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from corpusprep.plans.config import CleaningConfig
 from corpusprep.plans.pipeline import clean_text
-from corpusprep.plans.posts import clean_posts
+from corpusprep.plans.posts import clean_posts, cleaning_slices
 
 TARGET_COLUMNS = (
     "post_id", "author_id", "lang", "created_at", "updated_at", "update_id", "deleted", "clean",
@@ -43,9 +43,9 @@ def latest_changes(updates: DataFrame) -> DataFrame:
 
 
 def initial_target(posts: DataFrame, cfg: CleaningConfig,
-                   lists: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
+                   lists: Mapping[str, Iterable[str]] | None = None, slices: int | None = None) -> DataFrame:
     """The target before any change: clean_posts with no update applied."""
-    return clean_posts(posts, cfg, lists).select(
+    return clean_posts(posts, cfg, lists, slices=slices).select(
         "post_id", "author_id", "lang", "created_at",
         F.lit(None).cast("timestamp").alias("updated_at"),
         F.lit(None).cast("bigint").alias("update_id"),
@@ -91,5 +91,8 @@ def published(target: DataFrame) -> DataFrame:
 def merge_post_updates(posts: DataFrame, updates: DataFrame, cfg: CleaningConfig,
                        lists: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
     """clean_posts with the edit/delete feed applied (see module docstring)."""
-    target = initial_target(posts, cfg, lists)
-    return published(upsert(target, latest_changes(updates), cfg, lists))
+    slices = cleaning_slices(posts)
+    target = initial_target(posts, cfg, lists, slices)
+    # Dealt like the posts, so that the join moves neither side again and edits are cleaned in as many tasks.
+    changes = latest_changes(updates).repartition(slices, "post_id")
+    return published(upsert(target, changes, cfg, lists))

@@ -263,6 +263,5 @@ def read_merged_posts(spark: SparkSession, posts: DataFrame, log_path: str, cfg:
                       lists: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
     """The cleaned post table with every logged change applied, latest wins."""
     log = read_log(spark, log_path, CHANGE_SCHEMA).drop("batch_id")
-    target = M.initial_target(posts, cfg, lists)
-    return M.published(M.upsert(target, M.latest_changes(log), cfg, lists))
+    return M.merge_post_updates(posts, log, cfg, lists)
 

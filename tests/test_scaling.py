@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from corpusprep.functions import patterns as P
 from corpusprep.functions.emoji import emoji_describe
 from corpusprep.functions.text import url_replace, whitespace_normalize
-from corpusprep.plans import impact, neardup, words
+from corpusprep.plans import impact, merge, neardup, words
+from corpusprep.plans import posts as posts_module
 from corpusprep.plans.config import CleaningConfig
 from corpusprep.plans.posts import clean_posts
 
@@ -39,6 +40,19 @@ def test_configurations_are_compared_on_distinct_pieces(spark, monkeypatch):
     assert cleaned == [len({p for t in texts if t for p in t.split()})]
 
 
+def test_posts_are_merged_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(posts_module, "SLICE_POSTS", 10)
+    posts = spark.range(400).selectExpr("id % 390 AS post_id", "id % 390 AS author_id", "'en' AS lang", "timestamp '2024-01-01' AS created_at",
+                                        "concat('Post ', id % 390) AS body")
+    updates = spark.createDataFrame([(1, 5, "edit", "New  text"), (2, 6, "delete", None), (3, 1000, "edit", "Other")],
+                                    "update_id bigint, post_id bigint, action string, body string") \
+        .withColumn("updated_at", F.lit("2024-01-02").cast("timestamp"))
+    merged = merge.merge_post_updates(posts, updates, CleaningConfig(to_lower=True))
+    want = {k: f"post {k}" for k in range(390) if k != 6} | {5: "new text", 1000: "other"}
+    assert {r["post_id"]: r["clean"] for r in merged.collect()} == want and merged.count() == len(want)
+    assert merged.rdd.getNumPartitions() == 40
+
+
 def test_word_pairs_are_not_grouped_by_post(spark):
     pairs = words.word_bigram_counts(_cleaned(spark, "a a a b", "a b", "b", None))
     assert sorted(map(tuple, pairs.collect())) == [("a", "a", 2, 1), ("a", "b", 2, 2)]
