config_impact_summary: plain words and other digits are not cleaned again

Symptom: Comparing the stored configurations took 2441 JVM CPU seconds and 79 GC seconds for each GB of input.
Evidence: The slowest stage cleaned all 42,853 distinct pieces of text under every configuration, though many are plain words that none of them changes, or links and numbers that differ only in their digits. The next one kept over a hundred sums side by side.
Fix: Plain words are counted without cleaning, and digits are made equal before pieces are counted, except next to keycap emoji and if a stop word has digits. Sums have one row for each configuration, and words are found by a pattern that tests ASCII characters all at once.
Effect: at 1 GB of input CPU 2120 -> 985 s, shuffle 0.99 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 212 -> 168 MB; at 6 GB of input CPU 6944 -> 3566 s, shuffle 5.67 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.85 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 688 -> 512 MB; with hot keys, at 1 GB of input CPU 2278 -> 1172 s, shuffle 0.99 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 212 -> 168 MB.

@@ -35,6 +35,9 @@ _ALNUM = string.ascii_letters + string.digits
 SPACES_FAST = f"(?![{_ALNUM}])(?! [{_ALNUM}]){SPACES}"
 CHUNK = f"[^{WS}]+"
 
+_VISIBLE = "".join(f"\\x{c:02x}" for c in range(0x21, 0x7F))
+CHUNK_FAST = f"(?:[{_VISIBLE}]++|[^{WS}])++"
+
 # Python's \w without re.ASCII: letters, numbers and the underscore.
 WORD = r"[\p{L}\p{N}_]+"
 

@@ -93,7 +93,7 @@ def lowercase(col: Column) -> Column:
 
 def split_words(col: Column) -> Column:
     """Words between runs of whitespace; ``[]`` for a blank text, NULL for NULL."""
-    return F.regexp_extract_all(col, F.lit(P.CHUNK), F.lit(0))
+    return F.regexp_extract_all(col, F.lit(P.CHUNK_FAST), F.lit(0))
 
 
 def _is_stopword(word: Column, stopwords: Iterable[str]) -> Column:

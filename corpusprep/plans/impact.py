@@ -6,7 +6,9 @@ same settings are cleaned once. No cleaning stage looks across white space, so
 cleaning a post is the same as cleaning its pieces between white space. Each
 distinct piece is cleaned once under every configuration and counts as often
 as it occurs. Texts share most of their words, so that is far less work than
-cleaning every post under every configuration.
+cleaning every post under every configuration. Plain words, which no
+configuration changes, aren't cleaned at all, and pieces that differ only in
+their digits, such as numbers and links with ids, are cleaned as one.
 """
 
 from __future__ import annotations
@@ -82,6 +84,14 @@ def shared_prefix_clean(
     )
 
 
+def _digits_as_zero(text: Column) -> Column:
+    """``text`` with 0 for each of the digits 1 to 9. Cleaning it gives as many characters and words.
+
+    Only keycap emoji (a digit before U+20E3) have names that tell digits apart; texts with one stay as they are.
+    """
+    return F.when(F.contains(text, F.lit("\u20e3")), text).otherwise(F.translate(text, "123456789", "0" * 9))
+
+
 def config_impact(
     posts: DataFrame,
     configs: Mapping[int, CleaningConfig],
@@ -91,20 +101,24 @@ def config_impact(
     """config_id, posts, nulls, chars, words for every configuration in ``configs``."""
     lists = default_stopwords() if lists is None else lists
     texts = distinct_posts(posts, text_col).where(F.col(text_col) != "")
-    base = materialize(texts.select("post_id", split_words(F.col(text_col)).alias("pieces")))
-    pieces = materialize(base.select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count(F.lit(1)).alias("n")))
-    # Narrow rows, but much work for each: many more tasks than their bytes call for.
-    pieces = pieces.repartition(max(2 * posts.sparkSession.sparkContext.defaultParallelism, pieces.count() // 20_000))
     stop = {w for cfg in configs.values() if cfg.remove_stopwords for w in (*lists.get(cfg.language, ()), *cfg.custom_stopwords)}
+    text = F.col(text_col) if any(c in w for w in stop for c in "0123456789") else _digits_as_zero(F.col(text_col))
+    base = materialize(texts.select("post_id", split_words(text).alias("pieces")))
+    pieces = materialize(base.select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count(F.lit(1)).alias("n")))
 
     lemmas = any(cfg.lemmatize for cfg in configs.values())
 
     def kept_by_all(piece: Column) -> Column:
         return F.lit(not lemmas) & piece.rlike("^[a-z]+$") & ~piece.isin(sorted(stop))
 
+    plain = pieces.where(kept_by_all(F.col("piece"))).agg(
+        F.coalesce(F.sum(F.col("n") * (F.char_length("piece") + 1)), F.lit(0)).alias("plain_chars"), F.coalesce(F.sum("n"), F.lit(0)).alias("plain_words"))
+    pieces = pieces.where(~kept_by_all(F.col("piece")))
+    # Narrow rows, but much work for each: many more tasks than their bytes call for.
+    pieces = pieces.repartition(max(2 * posts.sparkSession.sparkContext.defaultParallelism, pieces.count() // 20_000))
     marked = base.select("post_id", "pieces", F.exists("pieces", kept_by_all).alias("kept"))
     # A post with such a word is never emptied; of the others, the pieces tell which configurations empty them.
-    total = materialize(marked.agg(F.count(F.lit(1)).alias("posts")))
+    total = materialize(marked.agg(F.count(F.lit(1)).alias("posts")).crossJoin(plain))
     doubtful = materialize(marked.where(~F.col("kept")).select("post_id", F.explode_outer(F.array_distinct("pieces")).alias("piece")))
     items = sorted(configs.items())
     groups = [dict(items[k : k + GROUP_CONFIGS]) for k in range(0, max(len(items), 1), GROUP_CONFIGS)]
@@ -117,17 +131,20 @@ def _group_impact(total: DataFrame, pieces: DataFrame, doubtful: DataFrame, conf
     index = {cfg: i for i, cfg in enumerate(distinct_cfgs)}
     cleaned = materialize(shared_prefix_clean(pieces, "piece", distinct_cfgs, lists, keep=("piece", "n")))
     ids = range(len(distinct_cfgs))
-    # Joined by single spaces, the cleaned pieces of a post have one space less than words.
-    sums = cleaned.agg(*[F.sum(F.col("n") * (F.char_length(f"c{i}") + 1)).alias(f"l{i}") for i in ids],
-                       *[F.sum(F.col("n") * F.array_size(F.split(f"c{i}", " "))).alias(f"w{i}") for i in ids])
+    # One row for each piece and configuration: some hundred sums side by side are too many for generated code.
+    texts = cleaned.select("n", F.posexplode(F.array(*[f"c{i}" for i in ids])).alias("i", "text"))
+    # Joined by single spaces, the cleaned pieces of a post have one space less than words. So has each piece.
+    spaces = F.char_length("text") - F.char_length(F.replace("text", F.lit(" "), F.lit("")))
+    sums = texts.groupBy("i").agg(F.sum(F.col("n") * (F.char_length("text") + 1)).alias("chars"), F.sum(F.col("n") * (spaces + 1)).alias("words")) \
+        .agg(F.sort_array(F.collect_list(F.struct("i", "chars", "words"))).alias("sums"))
     left = cleaned.select("piece", *[F.col(f"c{i}").isNotNull().alias(f"k{i}") for i in ids])
     per_post = doubtful.join(left, "piece", "left").groupBy("post_id").agg(*[F.bool_or(f"k{i}").alias(f"k{i}") for i in ids])
     nulls = per_post.agg(*[F.count_if(~F.coalesce(f"k{i}", F.lit(False))).alias(f"n{i}") for i in ids])
 
     def row(cid: int, i: int) -> Column:
-        chars = F.coalesce(F.col(f"l{i}"), F.lit(0)) - (F.col("posts") - F.col(f"n{i}"))
+        chars = F.col("plain_chars") + F.coalesce(F.get("sums", F.lit(i))["chars"], F.lit(0)) - (F.col("posts") - F.col(f"n{i}"))
         values = {"config_id": F.lit(cid), "posts": F.col("posts"), "nulls": F.col(f"n{i}"), "chars": chars,
-                  "words": F.coalesce(F.col(f"w{i}"), F.lit(0))}
+                  "words": F.col("plain_words") + F.coalesce(F.get("sums", F.lit(i))["words"], F.lit(0))}
         return F.struct(*[v.cast("bigint").alias(k) for k, v in values.items()])
 
     rows = F.array(*[row(cid, index[cfg]) for cid, cfg in sorted(configs.items())])

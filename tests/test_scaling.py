@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from corpusprep.functions import patterns as P
 from corpusprep.functions.emoji import emoji_describe
-from corpusprep.functions.text import url_replace, whitespace_normalize
+from corpusprep.functions.text import split_words, url_replace, whitespace_normalize
 from corpusprep.plans import impact, merge, neardup, words
 from corpusprep.plans import posts as posts_module
 from corpusprep.plans.config import CleaningConfig
@@ -40,6 +40,27 @@ def test_configurations_are_compared_on_distinct_pieces(spark, monkeypatch):
     assert cleaned == [len({p for t in texts if t for p in t.split()})]
 
 
+def test_plain_words_and_other_digits_are_not_cleaned_again(spark, monkeypatch):
+    texts = ["plain words", "plain 11 22 x.example/71", "x.example/35 33", "1\ufe0f\u20e3 2\ufe0f\u20e3 5", "3x 4x", "44", " ", "", None]
+    rows = [(i, i, "en", None, t) for i, t in enumerate(texts)]
+    posts = spark.createDataFrame(rows + rows[:3], "post_id bigint, author_id bigint, lang string, created_at timestamp, body string")
+    configs = {1: CleaningConfig(describe_emojis=True), 2: CleaningConfig(replace_numbers=True, number_replacement="7 8", replace_special_characters=True)}
+    stop = {3: CleaningConfig(remove_stopwords=True, custom_stopwords=("3x", "44"))}
+    cleaned = []
+    real = impact.shared_prefix_clean
+    monkeypatch.setattr(impact, "shared_prefix_clean", lambda df, *args, **more: cleaned.append({r["piece"] for r in df.collect()}) or real(df, *args, **more))
+    for some in (configs, configs | stop):
+        got = {r["config_id"]: tuple(r)[1:] for r in impact.config_impact(posts, some).collect()}
+        for key, cfg in some.items():
+            clean = [r["clean"] for r in clean_posts(posts.where("body <> ''"), cfg).collect()]
+            kept = [c for c in clean if c is not None]
+            assert got[key] == (len(clean), len(clean) - len(kept), sum(map(len, kept)), sum(len(c.split(" ")) for c in kept))
+    # Digits count where a keycap emoji is named by its digit, and where a stop word has some.
+    assert cleaned[0] == {"00", "x.example/00", "1\ufe0f\u20e3", "2\ufe0f\u20e3", "5", "0x"}
+    assert {"3x", "4x", "11", "22", "33", "44"} < cleaned[1] and "plain" not in cleaned[1]
+    assert [tuple(r) for r in impact.config_impact(posts.where("body is null"), {1: CleaningConfig()}).collect()] == [(1, 0, 0, 0, 0)]
+
+
 def test_posts_are_merged_in_slices(spark, monkeypatch):
     monkeypatch.setattr(posts_module, "SLICE_POSTS", 10)
     posts = spark.range(400).selectExpr("id % 390 AS post_id", "id % 390 AS author_id", "'en' AS lang", "timestamp '2024-01-01' AS created_at",
@@ -90,6 +111,14 @@ def test_quick_patterns_replace_the_same_links_and_spaces(spark):
     assert texts.where(~links_same | ~spaces_same).isEmpty()
 
 
+def test_quick_pattern_finds_the_same_words(spark):
+    texts = ["", " \n", "a", " one, two\u3000thr\xe9e\x1f4\x7f5 ", "\U0001f600a\u200bb \U0001f600", "x\xe9" * 200_000 + " y", None]
+    rows = spark.createDataFrame([(t,) for t in texts + [f"a{chr(i)}{chr(i)}b" for i in range(0x3100)]], "t string")
+    plain = F.regexp_extract_all("t", F.lit(P.CHUNK), F.lit(0))
+    assert rows.where(~split_words(F.col("t")).eqNullSafe(plain)).isEmpty()
+    assert P.CHUNK_FAST in _plan(rows.select(split_words(F.col("t"))))
+
+
 def test_words_between_single_spaces_are_not_rewritten(spark):
     row = spark.createDataFrame([("two words or 3",)], "t string").select(F.regexp_count("t", F.lit(P.SPACES_FAST)).alias("n"))
     assert row.first()["n"] == 0
