@@ -85,14 +85,19 @@ def lemmatize_tokens(rows: DataFrame, tokens: str, lexicon: DataFrame) -> DataFr
     """``rows`` with each of their ``tokens`` replaced by its lemma; repeated rows stay.
 
     Each distinct token is looked up once. The tokens that change are few, as they come from the lexicon.
+    Texts are dealt out whole and then taken apart, which moves less than their single tokens with positions,
+    and the other columns join them without the tokens.
     """
     rows = materialize(rows).withColumn("_row", F.monotonically_increasing_id())
-    each = rows.select("_row", F.posexplode(tokens).alias("pos", "token")).withColumn("word", F.lower("token"))
-    changed = materialize(word_lemmas(each, lexicon))
-    found = each.join(broadcast_if_small(changed), "word", "left") \
+    changed = materialize(word_lemmas(rows.select(F.explode(tokens).alias("token")).select(F.lower("token").alias("word")), lexicon))
+    each = rows.select("_row", tokens).repartition(max(1, rows.rdd.getNumPartitions()), "_row").select("_row", F.posexplode(tokens).alias("pos", "token"))
+    found = each.withColumn("word", F.lower("token")).join(broadcast_if_small(changed), "word", "left") \
         .groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("pos", F.coalesce("lemma", "token").alias("lemma"))))["lemma"].alias("_lemmas"))
+    # A text without tokens isn't found: it keeps its empty list or NULL.
+    none = F.slice(tokens, 1, 0).alias(tokens)
+    others = rows.select(*[none if c == tokens else F.col(f"`{c}`") for c in rows.columns])
     kept = [F.coalesce("_lemmas", F.col(tokens)).alias(tokens) if c == tokens else F.col(f"`{c}`") for c in rows.columns if c != "_row"]
-    return rows.join(found, "_row", "left").select(*kept)
+    return others.join(found, "_row", "left").select(*kept)
 
 
 def _common_prefix_length(a: Column, b: Column) -> Column:

@@ -44,6 +44,19 @@ def test_tokens_and_rows(spark):
     assert sorted(got, key=str) == sorted([first, first, (2, None), (3, []), (4, []), (5, ["John", "'", "x", "www.a.b/c?x=1", "2nd"])], key=str)
 
 
+def test_texts_are_dealt_out_before_they_are_taken_apart(spark):
+    rows = [(1, ["Cats", "x"], {"a": 1}), (1, ["Cats", "x"], {"a": 1}), (None, [], None), (2, None, None), (3, [None, "cats"], {})]
+    df = spark.createDataFrame(rows, "id int, tokens array<string>, other map<string,int>")
+    out = lemmatize_tokens(df, "tokens", spark.createDataFrame([("cats", "cat")], "form string, lemma string"))
+    assert out.columns == df.columns
+    want = [(1, ["cat", "x"], {"a": 1})] * 2 + [(None, [], None), (2, None, None), (3, [None, "cat"], {})]
+    assert sorted(map(repr, map(tuple, out.collect()))) == sorted(map(repr, want))
+    # Tokens are grouped where they were taken apart: none is moved between the two steps of the grouping.
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    grouping = plan[plan.index("collect_list("):plan.index("partial_collect_list(")]
+    assert "Exchange" not in grouping
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_posts_equal_plain_python(spark, data_root, folder):
     data = f"{data_root}/{folder}"
