word_bigram_counts: posts are cleaned once

Symptom: Counting word pairs took 1191 JVM CPU seconds for each GB of input.
Evidence: The filter on the cleaned text was moved below the cleaning as a copy of it, so each post was cleaned twice, and its pairs were built twice.
Fix: The filter is gone, as a post without text has no pairs anyway, and the pairs are a column of their own before they are counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1611 -> 754 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8154 -> 3562 s, shuffle 11.16 -> 11.16 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.88 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1415 -> 813 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -68,9 +68,9 @@ def word_document_frequency(social: DataFrame) -> DataFrame:
 def word_bigram_counts(social: DataFrame) -> DataFrame:
     """first, second, n (occurrences), posts (posts containing the pair)."""
     words = F.split("clean", " ")
-    # The last word has no follower and gives NULL.
+    # The last word has no follower and gives NULL. No filter on the cleaned text: it would clean every post once more.
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    counts = social.where("clean is not null").select(_counted(pairs)).where("item is not null").groupBy("item").agg(
+    counts = social.select(pairs.alias("pairs")).select(_counted(F.col("pairs"))).where("item is not null").groupBy("item").agg(
         F.count(F.lit(1)).alias("n"), F.sum("posts").alias("posts"))
     return counts.select(F.substring_index("item", " ", 1).alias("first"), F.substring_index("item", " ", -1).alias("second"), "n", "posts")
 

@@ -80,6 +80,14 @@ def test_word_pairs_are_not_grouped_by_post(spark):
     assert "post_id" not in _plan(pairs).split("Scan")[0]
 
 
+def test_posts_are_cleaned_once_for_word_pairs(spark):
+    posts = spark.createDataFrame([(1, "en", "Blue sky, blue sky"), (1, "en", "Blue sky, blue sky"), (2, None, "blue SKY"), (3, "de", None), (4, "en", " "), (5, "en", "sky")],
+                                  "post_id bigint, lang string, body string")
+    pairs = words.word_bigram_counts(posts_module.social_posts_clean(posts))
+    assert sorted(map(tuple, pairs.collect())) == [("blue", "sky", 3, 2), ("sky", "blue", 1, 1)]
+    assert _plan(pairs).partition("== Initial Plan ==")[0].count("lower(trim(") == 1
+
+
 def test_words_are_not_grouped_by_post(spark):
     counts = words.word_counts(_cleaned(spark, "b a b", "b", None))
     assert sorted(map(tuple, counts.collect())) == [("english", "a", 1, 1), ("english", "b", 3, 2)]
